@@ -38,10 +38,15 @@ def best_per_key(df: DataFrame, keys: Sequence[str], rank: Sequence[Column | str
     return out.select(*keys, "_row.*").select(df.columns)
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], arrival: Sequence[str]) -> DataFrame:
-    """The last arrival per key by the ``arrival`` columns (e.g. fetch time, page, position)."""
+def latest_per_key(df: DataFrame, keys: Sequence[str], arrival: Sequence[str],
+                   tiebreak: Sequence[str] = ()) -> DataFrame:
+    """The last arrival per key by the ``arrival`` columns (e.g. fetch time, page, position).
+
+    Rows tied on arrival are decided by the ``tiebreak`` columns, largest first
+    (NULL lowest), so the result never depends on how rows were partitioned.
+    """
     others = [c for c in df.columns if c not in keys]
-    order = F.struct(*[F.col(c) for c in arrival])
+    order = F.struct(*[F.col(c) for c in list(arrival) + list(tiebreak)])
     out = df.groupBy(*keys).agg(F.max_by(F.struct(*others), order).alias("_row"))
     return out.select(*keys, "_row.*").select(df.columns)
 

@@ -88,10 +88,17 @@ def content_lines(raw: DataFrame) -> DataFrame:
                      & (F.col("rrd_id").isNotNull() | F.col("realizationreport_id").isNotNull()))
 
 
+# Lines tied on arrival (the same key landed twice at one page position) are decided
+# by their content, compared field by field in this order.
+TIEBREAK = [c for c in SETTLEMENT_SCHEMA.fieldNames() if c not in SETTLEMENT_KEY]
+
+
 def settlements(raw: DataFrame) -> DataFrame:
-    """The settlement table's rows: typed, one per line key, the last arrival winning."""
-    typed = normalize_settlement(content_lines(raw))
-    return latest_per_key(typed, list(SETTLEMENT_KEY), ARRIVAL).select(SETTLEMENT_SCHEMA.fieldNames())
+    """The settlement table's rows: one per line key, the last arrival winning, then typed."""
+    lines = content_lines(raw)
+    tiebreak = [c for c in TIEBREAK if c in lines.columns]
+    latest = latest_per_key(lines, list(SETTLEMENT_KEY), ARRIVAL, tiebreak)
+    return normalize_settlement(latest).select(SETTLEMENT_SCHEMA.fieldNames())
 
 
 def settlement_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -318,8 +325,9 @@ def run_numeric_overflow_audit(spark: SparkSession, folder: str) -> DataFrame:
 # Reference SQL (DuckDB).  The settlement table is rebuilt from the landed lines
 # with the same rules: dedup on the null-safe line key, last arrival wins.
 
-_PARSED = """(SELECT *, row_number() OVER (PARTITION BY realizationreport_id, rrd_id, srid
-    ORDER BY fetched_at DESC, page_no DESC, line_pos DESC) AS rk
+_TIES = ", ".join(f"{c} DESC NULLS LAST" for c in TIEBREAK)
+_PARSED = f"""(SELECT *, row_number() OVER (PARTITION BY realizationreport_id, rrd_id, srid
+    ORDER BY fetched_at DESC, page_no DESC, line_pos DESC, {_TIES}) AS rk
   FROM settlement_lines WHERE errors IS NULL AND (rrd_id IS NOT NULL OR realizationreport_id IS NOT NULL))"""
 
 STORED_SQL = f"""
