@@ -341,24 +341,26 @@ def cost_of_orders(funnel_daily: DataFrame, one_cost: DataFrame) -> DataFrame:
                  .cast("decimal(18,2)").alias("cost_price_orders")))
 
 
-def orders_forecast(funnel_daily: DataFrame, horizon_start, horizon_days: int = 7) -> DataFrame:
+def orders_forecast(funnel_daily: DataFrame, horizon_start, horizon_days: int = 7,
+                    weeks: int = 4) -> DataFrame:
     """Forecast each product's orders for the ``horizon_days`` days from ``horizon_start``.
 
-    Uses only days before ``horizon_start``: a blend of the last week's and the
-    last four weeks' daily means (days without a row count 0), which damps the
-    week-to-week noise a plain "same as last week" forecast carries.
+    Uses only days before ``horizon_start``: the median of the last ``weeks`` weekly
+    order sums (days without a row count 0), scaled to the horizon.  The median
+    ignores a single promotional spike or stock-out week that a plain "same as
+    last week" forecast would carry forward.  One aggregation per product.
     """
     start = as_date(horizon_start)
     hist = funnel_daily.where(F.col("date") < F.lit(start))
     age = F.datediff(F.lit(start), F.col("date"))
     orders = F.coalesce(F.col("order_count"), F.lit(0)).cast("double")
-    per = hist.groupBy("nm_id").agg(
-        F.sum(F.when(age <= 7, orders).otherwise(0.0)).alias("w1"),
-        F.sum(F.when(age <= 14, orders).otherwise(0.0)).alias("w2"),
-        F.sum(F.when(age <= 28, orders).otherwise(0.0)).alias("w4"))
-    daily = (F.lit(0.35) * F.col("w1") / 7 + F.lit(0.35) * F.col("w2") / 14
-             + F.lit(0.30) * F.col("w4") / 28)
-    return per.select("nm_id", F.greatest(daily * horizon_days, F.lit(0.0)).alias("forecast"))
+    per = hist.groupBy("nm_id").agg(*[
+        F.sum(F.when((age > 7 * i) & (age <= 7 * (i + 1)), orders).otherwise(0.0)).alias(f"w{i}")
+        for i in range(weeks)])
+    ordered = F.array_sort(F.array(*[F.col(f"w{i}") for i in range(weeks)]))
+    mid = weeks // 2
+    median = (ordered[mid] if weeks % 2 else (ordered[mid - 1] + ordered[mid]) / 2)
+    return per.select("nm_id", F.greatest(median * horizon_days / 7, F.lit(0.0)).alias("forecast"))
 
 
 # ---------------------------------------------------------------------------
