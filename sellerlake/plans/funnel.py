@@ -104,7 +104,8 @@ def _monthly_rows(items: DataFrame) -> DataFrame:
 def choose_daily(flat: DataFrame) -> DataFrame:
     """Last arrival per (account, product, day), then one account per (product, day):
     highest ``orders_sum``, then highest ``open_count`` (NULL last), then smallest account."""
-    latest = latest_per_key(flat, ["account", "nm_id", "date"], ARRIVAL)
+    # Clustering by (product, day) serves both reductions, so rows cross the network once.
+    latest = latest_per_key(flat.repartition("nm_id", "date"), ["account", "nm_id", "date"], ARRIVAL)
     rank = [F.col("orders_sum").isNull(), -F.col("orders_sum"),
             F.col("open_count").isNull(), -F.col("open_count"), F.col("account")]
     return best_per_key(latest, DAILY_KEY, rank).select(FUNNEL_COLUMNS)
