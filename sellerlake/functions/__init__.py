@@ -76,15 +76,21 @@ _MIN_TS = _dt.datetime(1677, 9, 22)
 _MAX_TS = _dt.datetime(2262, 4, 11)
 
 
+def wall_clock(value: _dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal for a wall-clock time, independent of the session time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def parse_local_time(text: Column | str) -> Column:
     """Lenient timestamp parse that keeps the wall-clock time and drops any zone offset.
 
-    Blank, unparsable and out-of-range sentinel values become NULL.
+    Blank, unparsable and out-of-range sentinel values become NULL.  The text
+    is read straight into ``timestamp_ntz``, so the session time zone never
+    shifts it.
     """
     t = F.trim(col_of(text))
-    ts = F.try_to_timestamp(F.regexp_replace(t, r"(Z|[+-]\d{2}:?\d{2})$", ""))
-    ts = ts.cast("timestamp_ntz")
-    ok = (ts >= F.lit(_MIN_TS).cast("timestamp_ntz")) & (ts < F.lit(_MAX_TS).cast("timestamp_ntz"))
+    ts = F.regexp_replace(t, r"(Z|[+-]\d{2}:?\d{2})$", "").try_cast("timestamp_ntz")
+    ok = (ts >= wall_clock(_MIN_TS)) & (ts < wall_clock(_MAX_TS))
     return F.when(ok, ts)
 
 

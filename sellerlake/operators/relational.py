@@ -35,7 +35,7 @@ def union_batches(*dfs: DataFrame) -> DataFrame:
 def stamp(df: DataFrame, updated_at: _dt.datetime | None = None, name: str = "updated_at") -> DataFrame:
     """Add the refresh time of a published report (the run time unless given)."""
     ts = updated_at or _dt.datetime.now().replace(microsecond=0)
-    return df.withColumn(name, F.lit(ts).cast("timestamp_ntz"))
+    return df.withColumn(name, F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz"))
 
 
 def project_report(df: DataFrame, columns: Sequence[str], as_text: bool = False,

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlake.functions import (account_key, as_date, duration_minutes, month_label,
-                                  month_label_order, product_code)
+                                  month_label_order, product_code, wall_clock)
 from sellerlake.operators.dedup import best_per_key, latest_per_key
 from sellerlake.operators.relational import fill_zero, number_rows, stamp
 from sellerlake.operators.tables import PartitionedTable, SnapshotTable
@@ -119,7 +119,7 @@ def funnel_daily_all(items: DataFrame) -> DataFrame:
 
 def _fetched_before(as_of: dt.date):
     cutoff = dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())
-    return F.col("fetched_at") < F.lit(cutoff).cast("timestamp_ntz")
+    return F.col("fetched_at") < wall_clock(cutoff)
 
 
 def daily_window(as_of: dt.date, days: int = RESTATE_DAYS) -> tuple[dt.date, dt.date]:
@@ -201,7 +201,7 @@ def upsert_funnel_batch(spark: SparkSession, items: DataFrame, target: str,
     """Build ``funnel_month`` from monthly rows fetched before ``cutover``, then upsert the
     rows fetched from ``cutover`` on as one batch; returns the final table."""
     flat = flatten_items(_monthly_rows(items))
-    before = F.col("fetched_at") < F.lit(cutover).cast("timestamp_ntz")
+    before = F.col("fetched_at") < wall_clock(cutover)
 
     def reduce_(df):
         return latest_per_key(df, MONTH_KEY, ARRIVAL).select(FUNNEL_COLUMNS)

@@ -67,7 +67,7 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def _fetch_time(c):
-    return F.to_timestamp(c).cast("timestamp_ntz")
+    return c.try_cast("timestamp_ntz")
 
 
 def scan_funnel_pages(spark: SparkSession, path: str) -> DataFrame:
