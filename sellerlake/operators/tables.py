@@ -67,6 +67,11 @@ class _FS:
         if not self.fs.rename(self.p(src), self.p(dst)):
             raise OSError(f"rename failed: {src} -> {dst}")
 
+    def delete(self, path: str) -> None:
+        """Remove a folder this job created itself (staging output)."""
+        if self.exists(path):
+            self.fs.delete(self.p(path), True)
+
     def list_dirs(self, path: str) -> list[str]:
         if not self.exists(path):
             return []
@@ -176,54 +181,62 @@ class PartitionedTable:
             self._fs.rename(f"{folder}/{part}", live)
         self._fs.rename(folder, f"{self.path}/_done/{txn}")
 
-    def upsert(self, batch: DataFrame, check_keys: bool = True) -> list:
+    def _stage(self, rows: DataFrame, folder: str) -> list[str]:
+        """Write ``rows`` partitioned like the table; return the partition folders written."""
+        _spread(rows, self.partition_by, self.keys) \
+            .write.mode("errorifexists").partitionBy(self.partition_by).parquet(folder)
+        return [d for d in self._fs.list_dirs(folder) if d.startswith(self.partition_by + "=")]
+
+    def _read_parts(self, root: str, parts: list[str]) -> DataFrame:
+        df = (self.spark.read.schema(self.schema).option("basePath", root)
+              .parquet(*[f"{root}/{p}" for p in parts]))
+        return df.select(self.schema.fieldNames())
+
+    def upsert(self, batch: DataFrame, check_keys: bool = True) -> list[str]:
         """Insert new keys and replace every non-key column of existing keys, even with NULL.
 
-        Only the partitions holding batch rows are rewritten.  A batch that
-        repeats a key is rejected before anything is written.  Returns the
-        touched partition values.
+        The batch is computed once and staged under ``_staging/<txn>``; its
+        partition folders name the partitions to rewrite, so no extra pass over the
+        batch is needed.  A batch that repeats a key is rejected before the live
+        table is touched.  Only the partitions holding batch rows are rewritten.
+        Returns the touched partition folders.
         """
         batch = batch.select(self.schema.fieldNames())
-        if check_keys:
-            check_unique_keys(batch, self.keys)
         self.recover()
-        # The touched partition values: one small row per day of the batch.
-        touched = [r[0] for r in batch.select(self.partition_by).distinct().collect()]
-        if not touched:
-            return []
-        if self.exists():
-            part = F.col(self.partition_by)
-            values = [v for v in touched if v is not None]
-            cond = part.isin(values) if values else F.lit(False)
-            if len(values) < len(touched):
-                cond = cond | part.isNull()
-            current = self.read().where(cond)
-            batch_keys = batch.select([F.col(k).alias(f"_k_{k}") for k in self.keys])
-            on = reduce(lambda a, b: a & b,
-                        [current[k].eqNullSafe(batch_keys[f"_k_{k}"]) for k in self.keys])
-            merged = current.join(batch_keys, on, "left_anti").unionByName(batch)
-        else:
-            merged = batch
         txn = uuid.uuid4().hex[:16]
-        folder = f"{self.path}/_pending/{txn}"
-        _spread(merged, self.partition_by, self.keys) \
-            .write.mode("errorifexists").partitionBy(self.partition_by).parquet(folder)
-        self._swap_in(folder, txn)
-        return touched
+        staged = f"{self.path}/_staging/{txn}"
+        parts = self._stage(batch, staged)
+        try:
+            if not parts:
+                return []
+            staged_rows = self._read_parts(staged, parts)
+            if check_keys:
+                check_unique_keys(staged_rows, self.keys)
+            folder = f"{self.path}/_pending/{txn}"
+            live = [p for p in parts if self._fs.exists(f"{self.path}/{p}")]
+            if not live:
+                self._fs.rename(staged, folder)
+            else:
+                current = self._read_parts(self.path, live)
+                batch_keys = staged_rows.select([F.col(k).alias(f"_k_{k}") for k in self.keys])
+                on = reduce(lambda a, b: a & b,
+                            [current[k].eqNullSafe(batch_keys[f"_k_{k}"]) for k in self.keys])
+                merged = current.join(batch_keys, on, "left_anti").unionByName(staged_rows)
+                self._stage(merged, folder)
+            self._swap_in(folder, txn)
+            return parts
+        finally:
+            self._fs.delete(staged)
 
-    def replace_partitions(self, rows: DataFrame) -> list:
+    def replace_partitions(self, rows: DataFrame) -> list[str]:
         """Rewrite whole partitions with ``rows`` (keys outside ``rows`` in those partitions vanish)."""
         rows = rows.select(self.schema.fieldNames())
         self.recover()
-        touched = [r[0] for r in rows.select(self.partition_by).distinct().collect()]
-        if not touched:
-            return []
         txn = uuid.uuid4().hex[:16]
         folder = f"{self.path}/_pending/{txn}"
-        _spread(rows, self.partition_by, self.keys) \
-            .write.mode("errorifexists").partitionBy(self.partition_by).parquet(folder)
+        parts = self._stage(rows, folder)
         self._swap_in(folder, txn)
-        return touched
+        return parts
 
 
 # ---------------------------------------------------------------------------

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sellerlake.functions import (DOC_RETURN, DOC_SALE, as_date, is_credit_deduction,
-                                  parse_local_date, parse_local_time, parse_number)
+from sellerlake.functions import (DOC_RETURN, DOC_SALE, as_date, is_credit_deduction, parse_local_time,
+                                  parse_number)
 from sellerlake.operators.dedup import latest_per_key, top_n_per_group
 from sellerlake.operators.relational import fill_zero, stamp
 from sellerlake.operators.tables import PartitionedTable, SnapshotTable
@@ -39,19 +39,24 @@ AUDIT_COLUMNS = (
     "cashback_discount", "cashback_commission_change",
 )
 AUDIT_LIMIT = 999.99
+# Sentinel dates before this (such as 0001-01-01) are not real dates.
+EARLIEST_DATE = dt.date(1677, 9, 22)
 
 
 def _typed(name: str, target: T.DataType, source: T.DataType):
     c = F.col(name)
     if isinstance(target, T.DateType):
-        return parse_local_date(c.cast("string"))
+        # A date cast reads 'yyyy-MM-dd' and ignores any time and zone after it.
+        d = F.trim(c.cast("string")).try_cast("date")
+        return F.when(d >= F.lit(EARLIEST_DATE), d)
     if isinstance(target, T.TimestampNTZType):
         return parse_local_time(c.cast("string"))
     if isinstance(target, T.DecimalType):
+        if isinstance(source, (T.DoubleType, T.FloatType)):
+            return F.when(~F.isnan(c), c.try_cast(target))
         if isinstance(source, T.StringType):
             c = F.regexp_replace(F.trim(c), ",", ".")
-        d = c.try_cast("double")
-        return F.when(~F.isnan(d), c.try_cast(target))
+        return c.try_cast(target)
     if isinstance(target, T.BooleanType):
         if isinstance(source, T.BooleanType):
             return c
