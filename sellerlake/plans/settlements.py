@@ -102,13 +102,22 @@ def settlements(raw: DataFrame) -> DataFrame:
     """The settlement table's rows: one per line key, the last arrival winning, then typed."""
     lines = content_lines(raw)
     tiebreak = [c for c in TIEBREAK if c in lines.columns]
-    latest = latest_per_key(lines, list(SETTLEMENT_KEY), ARRIVAL, tiebreak)
+    # Line keys are nearly unique, so a map-side partial result saves almost nothing;
+    # clustering by key first gives the same single shuffle and spreads the
+    # wide-row reduction over every task even when the input is one large file.
+    latest = latest_per_key(lines.repartition(*SETTLEMENT_KEY), list(SETTLEMENT_KEY), ARRIVAL, tiebreak)
     return normalize_settlement(latest).select(SETTLEMENT_SCHEMA.fieldNames())
 
 
 def settlement_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """``fin_reports_full``, partitioned by weekly report so a reload rewrites only its weeks."""
-    return PartitionedTable(spark, path, SETTLEMENT_SCHEMA, list(SETTLEMENT_KEY), "realizationreport_id")
+    """``fin_reports_full``, partitioned by settlement week (``date_from``).
+
+    A reload of recent weeks rewrites only those weeks, and queries filtered on
+    ``date_from`` prune the rest.  The week grows the partition count by one per
+    week however many accounts there are.  A report's lines always carry its
+    week, so a line key never moves between partitions.
+    """
+    return PartitionedTable(spark, path, SETTLEMENT_SCHEMA, list(SETTLEMENT_KEY), "date_from")
 
 
 def load_settlements(spark: SparkSession, raw: DataFrame, target: str,

@@ -175,6 +175,7 @@ def scan_campaigns(spark: SparkSession, unified_path: str, manual_path: str) ->
 
 STATS_PAGE_SCHEMA = T.StructType([
     T.StructField("fetched_at", T.StringType()),
+    T.StructField("date", T.StringType()),
     T.StructField("stats", T.ArrayType(_schema(
         "advertId bigint, date string, views bigint, clicks bigint, ctr double, cpc double, "
         "spend double, atbs bigint, orders bigint"))),
@@ -182,10 +183,10 @@ STATS_PAGE_SCHEMA = T.StructType([
 
 
 def scan_campaign_stats(spark: SparkSession, path: str) -> DataFrame:
-    """Statistics rows from pages landed per ``account=``/``date=`` request; a null or empty
-    page (no statistics that day) adds nothing."""
+    """Statistics rows from pages landed per account, one page per requested day (the
+    envelope's ``date``); a null or empty page (no statistics that day) adds nothing."""
     pages = _read(spark, path, STATS_PAGE_SCHEMA)
-    rows = pages.select("account", F.col("date").cast("date").alias("requested"),
+    rows = pages.select("account", F.col("date").try_cast("date").alias("requested"),
                         _fetch_time(F.col("fetched_at")).alias("fetched_at"), F.explode("stats").alias("s"))
     return rows.select(F.col("s.advertId").alias("advert_id"), "account",
                        F.coalesce(F.col("s.date").try_cast("date"), F.col("requested")).alias("date"),
