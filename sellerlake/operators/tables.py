@@ -337,3 +337,22 @@ def update_columns(target: DataFrame, values: DataFrame, columns: Sequence[str],
         F.col(f"_v_{c}").cast(target.schema[c].dataType).alias(c) if c in columns else target[c]
         for c in target.columns
     ])
+
+
+def upsert_last_wins(table: "PartitionedTable", batch: DataFrame, arrival: Sequence[str]) -> list[str]:
+    """Upsert where a batch may repeat a key: the last arrival per key (by ``arrival``) wins."""
+    from sellerlake.operators.dedup import latest_per_key
+    return table.upsert(latest_per_key(batch, table.keys, arrival), check_keys=False)
+
+
+def append_rows(df: DataFrame, path: str) -> None:
+    """Plain insert of rows into a keyless table."""
+    df.write.mode("append").parquet(path)
+
+
+def refresh_derived(spark: SparkSession, path: str, build) -> DataFrame:
+    """Rebuild a derived table from ``build()`` as a new version; the previous version stays
+    readable until the new one is complete."""
+    table = SnapshotTable(spark, path)
+    table.replace(build())
+    return table.read()

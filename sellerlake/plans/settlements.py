@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sellerlake.functions import (DOC_RETURN, DOC_SALE, as_date, is_credit_deduction, parse_local_time,
-                                  parse_number)
+                                  parse_number, settlement_week_start)
 from sellerlake.operators.dedup import latest_per_key, top_n_per_group
 from sellerlake.operators.relational import fill_zero, stamp
-from sellerlake.operators.tables import PartitionedTable, SnapshotTable
+from sellerlake.operators.tables import PartitionedTable, SnapshotTable, refresh_derived
 from sellerlake.schemas import SETTLEMENT_KEY, SETTLEMENT_SCHEMA
 from sellerlake.session import fresh_folder
 from sellerlake.sources.tables import Tables
@@ -121,13 +121,22 @@ def settlement_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 
 def load_settlements(spark: SparkSession, raw: DataFrame, target: str,
-                     summaries: str | None = None) -> DataFrame:
-    """Upsert landed settlement lines into the settlement table, then rebuild the summaries."""
+                     summaries: str | None = None, as_of=None, weeks: int | None = None) -> DataFrame:
+    """Upsert landed settlement lines into the settlement table, then rebuild the summaries.
+
+    With ``as_of`` and ``weeks``, only the ``weeks`` Monday-to-Sunday settlement weeks
+    counted back from the latest Sunday are loaded (the trailing reload).
+    """
+    rows = settlements(raw)
+    if as_of is not None and weeks is not None:
+        first = settlement_week_start(as_date(as_of), weeks - 1)
+        last = settlement_week_start(as_date(as_of), 0)
+        rows = rows.where(F.col("date_from").between(F.lit(first), F.lit(last)))
     table = settlement_table(spark, target)
-    table.upsert(settlements(raw), check_keys=False)
+    table.upsert(rows, check_keys=False)
     stored = table.read()
     if summaries is not None:
-        SnapshotTable(spark, summaries).replace(settlement_penalty_summary(stored))
+        refresh_derived(spark, summaries, lambda: settlement_penalty_summary(stored))
     return stored
 
 

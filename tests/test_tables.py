@@ -138,3 +138,28 @@ def test_partition_filter_reaches_scan(spark, scratch):
     t.upsert(frame(spark, [(1, "a", D1), (2, "b", D2)]))
     plan = t.read().where(F.col("date") == F.lit(D2))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "2025-01-02" in plan
+
+
+def test_last_wins_append_and_derived(spark, scratch):
+    from sellerlake.operators.tables import append_rows, refresh_derived, upsert_last_wins
+    t = table(spark, scratch + "/t")
+    batch = spark.createDataFrame([(1, "old", D1, 1), (1, "new", D1, 2)], "k bigint, v string, date date, seq int")
+    upsert_last_wins(t, batch, ["seq"])
+    assert rows(t) == [(1, "new", D1)]
+    append_rows(spark.createDataFrame([(1,)], "x int"), scratch + "/log")
+    append_rows(spark.createDataFrame([(1,)], "x int"), scratch + "/log")
+    assert spark.read.parquet(scratch + "/log").count() == 2
+    out = refresh_derived(spark, scratch + "/d", lambda: spark.createDataFrame([(3,)], "x int"))
+    assert [r.x for r in out.collect()] == [3]
+
+
+def test_tariffs_from_csv(spark, scratch):
+    from sellerlake.plans.pnl import load_tariffs
+    from sellerlake.sources.tables import read_tariffs
+    path = scratch + "/tariffs.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("subject_name,fbo_individual_conditions,fbs_individual_conditions,date_from\n"
+                 " Футболки,10,\"12,5\",2025-01-01\nКружки,8,,2025-10-01\n")
+    out = {r.subject_name: r for r in load_tariffs(spark, read_tariffs(spark, path), scratch + "/ic").collect()}
+    assert str(out[" Футболки"].fbs_individual_conditions) == "12.50"
+    assert out["Кружки"].fbs_individual_conditions is None and out["Кружки"].date_to == dt.date(2100, 12, 31)
