@@ -531,7 +531,8 @@ def run_load_pnl_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_report_pnl(spark: SparkSession, folder: str) -> DataFrame:
     stored = run_load_pnl_flat_rate(spark, folder)
-    return report_pnl(stored, REPORT_SINCE, fresh_folder(spark, "report_pnl"), spark)
+    publish_to = fresh_folder(spark, "report_pnl")
+    return report_pnl(stored, REPORT_SINCE, publish_to, spark, history_to=publish_to + "_history", as_of=AS_OF)
 
 
 def run_load_tariffs(spark: SparkSession, folder: str) -> DataFrame:
