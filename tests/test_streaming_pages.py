@@ -49,6 +49,10 @@ def test_ad_spend_stream_restarts_without_loss_or_doubling(spark, data_root, scr
     got = jobs.current(spark, log, ["advert_id", "date"]).select("advert_id", "date", "adv_spend", "bonuses", "charges")
     want = jobs.ad_spend_updates(src)
     assert spark_rows(got) == spark_rows(want)
+    # folding the changelog into a snapshot changes nothing a reader sees
+    jobs.compact(spark, log, ["advert_id", "date"], scratch + "/compacted")
+    again = jobs.current(spark, log, ["advert_id", "date"], scratch + "/compacted")
+    assert spark_rows(again.select(*want.columns)) == spark_rows(want)
 
 
 def test_order_stream_matches_batch(spark, data_root, scratch):
