@@ -125,18 +125,15 @@ def conform_schema(df: DataFrame, schema: T.StructType,
 # ---------------------------------------------------------------------------
 # Partitioned tables
 
-FILES_PER_PARTITION_CONF = "spark.sellerlake.filesPerPartition"
-
-
 def _spread(df: DataFrame, partition_by: str, keys: Sequence[str]) -> DataFrame:
-    """Cluster rows by partition value, split into a few key-hash slices.
+    """Cluster rows by partition value with Spark's ``rebalance`` hint before a write.
 
-    One task per (partition, slice) writes one file, so a heavy day is spread
-    over several tasks instead of one, and a light day still gets few files.
+    With adaptive execution the shuffle is then re-planned from measured sizes:
+    a heavy day is split over as many tasks (and files) as its size needs, and
+    light days are coalesced, so files stay near the advisory partition size
+    however skewed the days are.
     """
-    slices = int(df.sparkSession.conf.get(FILES_PER_PARTITION_CONF, "2"))
-    salt = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(slices))
-    return df.repartition(F.col(partition_by), salt)
+    return df.hint("rebalance", partition_by)
 
 
 class PartitionedTable:
