@@ -60,27 +60,34 @@ def filter_period(df: DataFrame, column: str, start: _dt.date | None = None,
     return df.where(cond)
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], name: str = "row_no") -> DataFrame:
-    """Number rows 1..N in a total ``order`` without funnelling them through one task.
+def number_rows(df: DataFrame, order: Sequence[Column], name: str = "row_no",
+                partition_by: Sequence[str] = ()) -> DataFrame:
+    """Number rows 1..N in a total ``order`` (restarting in each ``partition_by`` group)
+    without funnelling a group through one task.
 
-    The frame is range-partitioned and sorted, tagged with Spark's per-partition
+    The frame is range-sorted by (group, order), tagged with Spark's per-partition
     row ids and checkpointed to the shared checkpoint folder so both passes see
-    the same partitioning; a tiny per-partition count table (one row per
-    partition) then gives each partition its offset.  ``order`` must be total
-    (end with the key columns) for a repeatable numbering.
+    the same partitioning.  A small table with one row per (group, Spark
+    partition) gives each slice its offset: the rows of the group in earlier
+    partitions.  ``order`` must be total within a group for a repeatable numbering.
     """
     checkpoint_root(df.sparkSession)
-    base = df.sort(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
-    pid = F.shiftright(F.col("_mid"), 33)
-    counts = base.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_off",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
-    numbered = base.withColumn("_pid", pid).join(F.broadcast(offsets.select("_pid", "_off")), "_pid")
-    local = F.col("_mid") - F.shiftleft(F.col("_pid"), 33)
-    return (numbered.withColumn(name, (F.col("_off") + local + 1).cast("int"))
-            .drop("_pid", "_off", "_mid"))
+    groups = list(partition_by)
+    sort_cols = [F.col(g).asc_nulls_first() for g in groups] + list(order)
+    base = (df.sort(*sort_cols).withColumn("_mid", F.monotonically_increasing_id())
+            .withColumn("_pid", F.shiftright(F.col("_mid"), 33)).checkpoint(eager=True))
+    slices = base.groupBy(*groups, "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    w = (Window.partitionBy(*groups) if groups else Window).orderBy("_pid") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+    offsets = offsets.select(*[F.col(g).alias(f"_g_{g}") for g in groups],
+                             F.col("_pid").alias("_opid"), "_off", "_first")
+    on = F.col("_pid") == F.col("_opid")
+    for g in groups:
+        on = on & base[g].eqNullSafe(F.col(f"_g_{g}"))
+    numbered = base.join(offsets, on)
+    return (numbered.withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("int"))
+            .drop("_pid", "_opid", "_off", "_first", "_mid", *[f"_g_{g}" for g in groups]))
 
 
 def sort_report(df: DataFrame, order: Sequence[Column]) -> DataFrame:

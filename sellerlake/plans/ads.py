@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlake.functions import BONUS_PAYMENT_TYPES, account_key, as_date
 from sellerlake.operators.dedup import best_per_key, latest_per_key
+from sellerlake.operators.relational import number_rows
 from sellerlake.operators.tables import SnapshotTable
 from sellerlake.schemas import REGISTRY_SCHEMA
 from sellerlake.session import fresh_folder
@@ -53,13 +54,13 @@ def campaign_day_worklist(live: DataFrame, as_of, days: int, batch_size: int = B
     """Per account, its live campaign ids in ascending batches of ``batch_size``, paired with each
     of the ``days`` days before ``as_of``.
 
-    A campaign's batch number is its position among the account's ids, found
-    with a rank per account.  The registry of live campaigns is bounded by what
-    one seller account can run, and each batch collects at most ``batch_size`` ids.
+    A campaign's batch number is its position among the account's ids, numbered
+    with a distributed sort (no account is gathered in one task); each batch
+    collects at most ``batch_size`` ids.
     """
     as_of = as_date(as_of)
-    pos = F.row_number().over(Window.partitionBy("account").orderBy("advert_id")) - 1
-    batched = live.withColumn("batch_no", F.floor(pos / batch_size).cast("int"))
+    numbered = number_rows(live, [F.col("advert_id").asc()], "_pos", partition_by=["account"])
+    batched = numbered.withColumn("batch_no", F.floor((F.col("_pos") - 1) / batch_size).cast("int"))
     batches = batched.groupBy("account", "batch_no").agg(
         F.array_join(F.transform(F.sort_array(F.collect_list("advert_id")), lambda x: x.cast("string")),
                      ",").alias("ids"),

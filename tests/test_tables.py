@@ -163,3 +163,17 @@ def test_tariffs_from_csv(spark, scratch):
     out = {r.subject_name: r for r in load_tariffs(spark, read_tariffs(spark, path), scratch + "/ic").collect()}
     assert str(out[" Футболки"].fbs_individual_conditions) == "12.50"
     assert out["Кружки"].fbs_individual_conditions is None and out["Кружки"].date_to == dt.date(2100, 12, 31)
+
+
+def test_number_rows_within_groups_matches_brute_force(spark):
+    from sellerlake.operators.relational import number_rows
+    data = [(g, i) for g in ("a", "b", None) for i in range(0, 300, 3 if g == "a" else 7)]
+    df = spark.createDataFrame(data, "g string, i int").repartition(5)
+    got = {(r.g, r.i): r.n for r in number_rows(df, [F.col("i")], "n", partition_by=["g"]).collect()}
+    want = {}
+    for g in ("a", "b", None):
+        for n, i in enumerate(sorted(i for gg, i in data if gg == g), 1):
+            want[(g, i)] = n
+    assert got == want
+    whole = [r.n for r in number_rows(df, [F.col("g").asc_nulls_last(), F.col("i")], "n").orderBy("n").collect()]
+    assert whole == list(range(1, len(data) + 1))
