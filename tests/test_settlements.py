@@ -38,7 +38,7 @@ def test_typing_and_last_arrival(spark):
                  commission=float("nan")),
             line(2, srid=None, doc="", pay=None, penalty=50.0, order_dt="", kgvp=float("nan"),
                  commission=float("nan")),                               # exact repeat, NULL srid
-            line(3, errors="too many requests", pay=None)]                 # error page
+            line(3, errors="too many requests", pay=None)]                 # error page, made up for the test
     got = {r.rrd_id: r for r in st.settlements(lines(spark, rows)).collect()}
     assert set(got) == {1, 2}
     assert got[1].ppvz_for_pay == Decimal("120.00")
