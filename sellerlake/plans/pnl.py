@@ -53,6 +53,14 @@ def exact_avg(c: Column | str) -> Column:
         .cast("decimal(24,12)")
 
 
+def times_mean(count: Column, c: Column | str) -> Column:
+    """``count * mean(c)`` computed as ``count * sum(c) / n(c)``: dividing last keeps the
+    product exact, so a value that lands on a rounding boundary is not nudged off it."""
+    col = F.col(c) if isinstance(c, str) else c
+    num = (count.cast("decimal(12,0)") * F.sum(col)).cast("decimal(30,4)")
+    return F.try_divide(num, F.count(col).cast("decimal(12,0)"))
+
+
 def as_bigint(c: Column) -> Column:
     """Round half away from zero to an integer."""
     return F.round(c, 0).cast("bigint")
@@ -118,7 +126,7 @@ def cost_of_sales(sale_records: DataFrame, articles: DataFrame, cost_prices: Dat
     """Purchase cost of realized sales per account and day: priced sales times the mean cost,
     so a sale with no cost is charged the day's mean."""
     rows = attach_cost(sale_records, articles, cost_prices)
-    value = F.count("price_with_disc").cast("decimal(20,0)") * exact_avg("purchase_price")
+    value = times_mean(F.count("price_with_disc"), "purchase_price")
     return (rows.groupBy(account_key("account").alias("account"), "date")
             .agg(F.round(value, 2).cast("decimal(18,2)").alias("cost_price_sales")))
 
@@ -189,7 +197,8 @@ def article_unit_profit(order_lines: DataFrame, articles: DataFrame, cost_prices
     orders = orders.join(one_cost_per_code(cost_prices), ["local_vendor_code", "date"], "left")
     per = (orders.groupBy("nm_id", account_key("account").alias("account"), "date")
            .agg(F.round(exact_avg("price_with_disc"), 0).alias("P"),
-                exact_avg("purchase_price").alias("cost")))
+                exact_avg("purchase_price").alias("cost"),
+                F.sum("purchase_price").alias("cost_sum"), F.count("purchase_price").alias("cost_n")))
     rates = (product_tariff_rates(articles, tariffs, cutover).groupBy("nm_id")
              .agg(exact_avg("rate_old").alias("rate_old"), exact_avg("rate_new").alias("rate_new")))
     metrics = article_daily_metrics(order_lines, net_profits).select(
@@ -201,10 +210,11 @@ def article_unit_profit(order_lines: DataFrame, articles: DataFrame, cost_prices
             ).cast("decimal(36,12)") / F.lit(100).cast("decimal(3,0)")
     unit = F.round(p - fees.cast("decimal(36,12)") - F.col("cost"), 0).cast("bigint")
     n = F.col("n").cast("decimal(12,0)")
+    cost_total = F.try_divide((n * F.col("cost_sum")).cast("decimal(30,4)"), F.col("cost_n").cast("decimal(12,0)"))
     return j.select("nm_id", "account", "date", unit.alias("unit_profit"),
                     (unit * F.col("n")).alias("profit"), F.col("revenue"),
                     F.col("n").alias("orders_count"),
-                    F.round(n * F.col("cost"), 2).cast("decimal(18,2)").alias("purchase_orders_price"))
+                    F.round(cost_total, 2).cast("decimal(18,2)").alias("purchase_orders_price"))
 
 
 def buyout_profit(sale_records: DataFrame, order_lines: DataFrame, articles: DataFrame,
@@ -221,15 +231,16 @@ def buyout_profit(sale_records: DataFrame, order_lines: DataFrame, articles: Dat
     per = rows.groupBy(account_key("account").alias("account"), "date").agg(
         F.sum("buyout").cast("bigint").alias("B"),
         F.round(exact_avg("price_with_disc"), 0).cast("decimal(12,0)").alias("P"),
-        exact_avg("cost").alias("C"), exact_avg("np").alias("NP"),
+        exact_avg("cost").alias("C"),
+        F.round(times_mean(F.sum("buyout"), "cost"), 2).cast("decimal(18,2)").alias("purchase_sales_price"),
+        F.round(times_mean(F.sum("buyout"), "np"), 0).cast("bigint").alias("non_cond_profit"),
         F.sum("price_with_disc").cast("decimal(18,2)").alias("sum_sales"))
     b = F.col("B").cast("decimal(12,0)")
     fees = (F.col("P") * F.lit(Decimal(tax + commission)).cast("decimal(4,0)")) / F.lit(100).cast("decimal(3,0)")
     unit = F.round(F.col("P") - fees.cast("decimal(24,12)") - F.col("C"), 0)
     return per.select("account", "date", "sum_sales", F.col("B").alias("buyout_count"),
-                      (unit * b).cast("bigint").alias("sales_profit"),
-                      F.round(F.col("C") * b, 2).cast("decimal(18,2)").alias("purchase_sales_price"),
-                      F.round(b * F.col("NP"), 0).cast("bigint").alias("non_cond_profit"))
+                      (unit * b).cast("bigint").alias("sales_profit"), "purchase_sales_price",
+                      "non_cond_profit")
 
 
 def top_products_by_profit(unit_profit: DataFrame, n: int = 10) -> DataFrame:

@@ -139,3 +139,17 @@ def test_buyout_propensity_auc(spark, data_root):
     wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
     assert wins / (len(pos) * len(neg)) >= 0.6
     assert scored.count() == t.order_lines.where(F.col("date") >= F.lit(cutoff)).select("srid").distinct().count()
+
+
+def test_buyout_cost_on_a_rounding_boundary(spark):
+    # six products sold on one day, costs summing to 10.01; three of the sales are kept
+    ts = dt.datetime(2025, 12, 11)
+    costs_ = [Decimal(x) for x in ("1.67", "1.67", "1.67", "1.67", "1.67", "1.66")]
+    arts = articles(spark, [(i, "A", f"w{i}", "s", "b") for i in range(6)])
+    sl = sales(spark, [(f"S{i}", f"r{i}", "A", i, D, ts, Decimal("100"), None, i < 3) for i in range(6)])
+    cp = costs(spark, [(f"w{i}", D, c, ts) for i, c in enumerate(costs_)])
+    ol = spark.createDataFrame([], "srid string, date date")
+    npf = spark.createDataFrame([], "nm_id bigint, date date, net_profit decimal(12,2), sum_net_profit decimal(12,2)")
+    r = pnl.buyout_profit(sl, ol, arts, cp, npf).first()
+    # mean cost 10.01 / 6 times 3 buyouts is exactly 5.005
+    assert (r.buyout_count, r.purchase_sales_price) == (3, Decimal("5.01"))
