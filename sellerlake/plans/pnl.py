@@ -243,6 +243,16 @@ def buyout_profit(sale_records: DataFrame, order_lines: DataFrame, articles: Dat
                       "non_cond_profit")
 
 
+def ad_cost_share(spend_by_product: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Per advertised product and day: ad spend, order revenue, and the share of revenue spent
+    on ads (NULL when the product had no order revenue that day)."""
+    revenue = metrics.select("nm_id", "date", "orders_sum_rub")
+    j = spend_by_product.join(revenue, ["nm_id", "date"], "left")
+    rev = F.coalesce(F.col("orders_sum_rub"), F.lit(0)).cast("decimal(18,2)")
+    return j.select("nm_id", "date", "adv_spend", rev.alias("revenue"),
+                    F.when(rev != 0, F.col("adv_spend").cast("double") / rev.cast("double")).alias("share"))
+
+
 def top_products_by_profit(unit_profit: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` products with the highest summed profit per account and month."""
     totals = (unit_profit.where(F.col("profit").isNotNull())
@@ -518,6 +528,12 @@ def run_buyout_profit(spark: SparkSession, folder: str) -> DataFrame:
     return buyout_profit(t.sale_records, t.order_lines, t.articles, t.cost_prices, t.net_profits)
 
 
+def run_ad_cost_share(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    spend = ads.ad_spend_by_product(t.ad_spend, ads.registry_rows(t.campaigns))
+    return ad_cost_share(spend, article_daily_metrics(t.order_lines, t.net_profits))
+
+
 def run_top_products_by_profit(spark: SparkSession, folder: str) -> DataFrame:
     return top_products_by_profit(run_article_unit_profit(spark, folder))
 
@@ -747,3 +763,16 @@ FROM j"""
 
 LOAD_PNL_FLAT_RATE_SQL = _flat_rate_sql()
 LOAD_PNL_TARIFF_SQL = _tariff_sql()
+
+
+def _ad_cost_share_sql() -> str:
+    from sellerlake.plans.ads import AD_SPEND_BY_PRODUCT_SQL
+    return f"""
+WITH sp AS ({AD_SPEND_BY_PRODUCT_SQL}), m AS ({ARTICLE_DAILY_METRICS_SQL}),
+j AS (SELECT sp.nm_id, sp.date, sp.adv_spend, CAST(COALESCE(m.orders_sum_rub, 0) AS DECIMAL(18,2)) AS revenue
+  FROM sp LEFT JOIN m ON m.nm_id = sp.nm_id AND m.date = sp.date)
+SELECT nm_id, date, adv_spend, revenue,
+  CASE WHEN revenue <> 0 THEN adv_spend::DOUBLE / revenue::DOUBLE END AS share FROM j"""
+
+
+AD_COST_SHARE_SQL = _ad_cost_share_sql()

@@ -48,6 +48,7 @@ CASES = [
     (pnl.run_load_pnl_flat_rate, pnl.LOAD_PNL_FLAT_RATE_SQL),
     (pnl.run_load_pnl_tariff, pnl.LOAD_PNL_TARIFF_SQL),
     (pnl.run_top_products_by_profit, pnl.TOP_PRODUCTS_BY_PROFIT_SQL),
+    (pnl.run_ad_cost_share, pnl.AD_COST_SHARE_SQL),
     (pnl.run_attach_article, pnl.ATTACH_ARTICLE_SQL),
     (pnl.run_one_cost_per_code, pnl.ONE_COST_PER_CODE_SQL),
     (pnl.run_attach_cost, pnl.ATTACH_COST_SQL),
@@ -70,8 +71,14 @@ def test_matches_reference_sql(spark, data_root, folder, run, sql):
 
 
 def test_tariff_load_matches_sql_and_rejects_repeats(spark, data_root):
+    from sellerlake.operators.tables import DuplicateKeyError
     path = f"{data_root}/sf0.001"
     assert_same(pnl.run_load_tariffs(spark, path), duck_for(path), pnl.LOAD_TARIFFS_SQL)
+    odd = f"{data_root}/odd"
+    if os.path.isdir(odd):
+        # the odd tables repeat a (subject_name, date_from) key
+        with pytest.raises(DuplicateKeyError):
+            pnl.run_load_tariffs(spark, odd)
 
 
 def test_funnel_rollup_matches_sql(spark, data_root):
