@@ -363,7 +363,12 @@ def article_day_results(t: Tables, tax=TAX, commission=COMMISSION, cutover=CUTOV
     sales = sales_with_article(t.sale_records, t.articles).where(F.col("is_realization").eqNullSafe(True))
     sales = (sales.groupBy("nm_id", account_key("account").alias("account"), "date")
              .agg(F.sum("price_with_disc").alias("sales_sum"), F.count(F.lit(1)).alias("sales_count")))
-    spend = ads.ad_spend_by_product(t.ad_spend, ads.registry_rows(t.campaigns))
+    # Spend per product and account: the registry names each campaign's account, so a
+    # product listed under two accounts is charged only where its campaign runs.
+    registry = (ads.registry_rows(t.campaigns).where(F.col("nm_id").isNotNull())
+                .select("advert_id", "nm_id", account_key("account").alias("account")))
+    spend = (t.ad_spend.join(registry, "advert_id", "inner")
+             .groupBy("nm_id", "account", "date").agg(*ads.spend_sums()))
     cost = (attach_article(t.articles.select("nm_id").distinct(), t.articles)
             .join(one_cost_per_code(t.cost_prices), "local_vendor_code", "inner")
             .groupBy("nm_id", account_key("account").alias("account"), "date")
@@ -371,7 +376,7 @@ def article_day_results(t: Tables, tax=TAX, commission=COMMISSION, cutover=CUTOV
     profit = standard_terms_profit_by_product(t.net_profits)
     j = (unit.join(sales, ["nm_id", "account", "date"], "full")
          .join(cost, ["nm_id", "account", "date"], "left")
-         .join(spend, ["nm_id", "date"], "left")
+         .join(spend, ["nm_id", "account", "date"], "full")
          .join(profit, ["nm_id", "date"], "left"))
     sales_profit = (F.col("sales_sum") * keep
                     - F.coalesce(F.col("sales_count"), F.lit(0)) * F.col("purchase_price"))

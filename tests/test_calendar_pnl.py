@@ -54,3 +54,18 @@ def test_tariff_model_with_zero_revenue_and_no_ads(spark, data_root):
     zero = out.where(F.col("revenue") == 0).collect()
     assert all(r.profit_percent == 0 for r in zero)
     assert out.where(F.col("profit_percent").isNull()).count() == 0
+
+
+def test_rollup_charges_each_campaign_once(spark, data_root):
+    from sellerlake.plans import ads
+    from sellerlake.sources.tables import Tables
+    t = Tables(spark, f"{data_root}/sf0.01")
+    as_of = dt.date(2025, 12, 29)
+    rolled = pnl.pnl_rollup(pnl.article_day_results(t), as_of, 30)
+    total = sum(r.adv_spend for r in rolled.collect())
+    registry = ads.registry_rows(t.campaigns).where(F.col("nm_id").isNotNull() & (F.upper("account") != "0"))
+    spend = (t.ad_spend.where(F.col("date").between(F.lit(as_of - dt.timedelta(days=30)),
+                                                    F.lit(as_of - dt.timedelta(days=1))))
+             .join(registry.select("advert_id"), "advert_id"))
+    exact = spend.select(ads.spend_sums()[0]).first()[0]
+    assert abs(Decimal(total) - exact) <= Decimal("0.5") * rolled.count()
