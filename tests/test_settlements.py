@@ -142,3 +142,12 @@ def test_approximations_respect_their_bounds(spark, data_root):
     for r in top:
         assert abs(r.est_lines - counts[r.nm_id]) <= 0.001 * total
         assert counts[r.nm_id] >= c20 - 0.002 * total
+
+
+def test_settlement_load_restates_trailing_weeks(spark, data_root, scratch):
+    raw = Tables(spark, f"{data_root}/sf0.001").settlement_lines
+    stored = st.load_settlements(spark, raw, scratch + "/fin", summaries=scratch + "/sum",
+                                 as_of=dt.date(2025, 12, 29), weeks=2)
+    weeks = {r.date_from for r in stored.select("date_from").distinct().collect()}
+    assert weeks <= {dt.date(2025, 12, 15), dt.date(2025, 12, 22)} and weeks
+    assert spark.read.parquet(scratch + "/sum/" + st.SnapshotTable(spark, scratch + "/sum").current_version()).count() >= 0
