@@ -3,9 +3,10 @@
 Two layouts cover every table:
 
 * :class:`PartitionedTable` - Parquet partitioned by a date-like column.  An
-  upsert rewrites only the partitions its batch touches.  The merged
-  partitions are first written whole to ``_pending/<txn>``; Spark's ``_SUCCESS``
-  marks them complete; then each partition folder is swapped in by rename
+  upsert rewrites only the partitions its batch touches.  The batch is staged
+  once under ``_staging/<txn>``; the merged partitions are then written whole
+  to ``_pending/<txn>``; Spark's ``_SUCCESS`` marks them complete; then each
+  partition folder is swapped in by rename
   (the old folder is kept under ``_replaced/<txn>``).  A job that stops
   mid-swap is finished by the next writer before it does anything else, so a
   rerun always yields the table one clean run would give.  Untouched
