@@ -581,3 +581,11 @@ SELECT upper(f.account) AS account, f.date,
   CAST(round(SUM(f.order_count * c.purchase_price), 2) AS DECIMAL(18,2)) AS cost_price_orders
 FROM ({FUNNEL_DAILY_ALL_SQL}) f LEFT JOIN {_ONE_COST_SQL} c ON c.local_vendor_code = f.wild AND c.date = f.date
 GROUP BY 1, 2"""
+
+_YTD_NUMERIC = ["nm_id", "open_count", "cart_count", "order_count", "orders_sum", "buyout_count", "buyout_sum",
+                "cancel_count", "cancel_sum", "avg_price", "avg_orders_count_per_day", "add_to_wish_list",
+                "localization_percent", "time_to_ready", "stocks_mp", "stocks_wb"]
+
+REPORT_FUNNEL_YTD_ROWS_SQL = f"""
+SELECT {", ".join(f"COALESCE({c}, 0) AS {c}" if c in _YTD_NUMERIC else c for c in YTD_COLUMNS)}
+FROM ({FUNNEL_MONTH_SQL}) WHERE date BETWEEN DATE '2025-01-01' AND DATE '2025-12-28'"""

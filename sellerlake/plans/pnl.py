@@ -781,3 +781,5 @@ SELECT nm_id, date, adv_spend, revenue,
 
 
 AD_COST_SHARE_SQL = _ad_cost_share_sql()
+
+REPORT_PNL_ROWS_SQL = f"SELECT * FROM ({LOAD_PNL_FLAT_RATE_SQL}) WHERE date >= DATE '2025-12-01'"

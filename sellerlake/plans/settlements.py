@@ -414,3 +414,5 @@ o AS (SELECT srid, MIN(date) AS order_date FROM order_lines WHERE srid IS NOT NU
 SELECT COALESCE(o.srid, s.srid) AS srid, o.srid IS NOT NULL AS in_orders, s.srid IS NOT NULL AS in_settlement,
   CAST(COALESCE(s.sale_lines, 0) AS BIGINT) AS sale_lines, o.order_date
 FROM o FULL JOIN s ON o.srid = s.srid"""
+
+REPORT_PAYOUT_ROWS_SQL = f"SELECT date_from, to_pay, credit, account FROM ({PAYOUT_BY_ACCOUNT_SQL})"

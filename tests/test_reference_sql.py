@@ -86,3 +86,22 @@ def test_funnel_rollup_matches_sql(spark, data_root):
     report = funnel.run_report_funnel_month(spark, path)
     rollup = report.drop("row_no", "updated_at")
     assert_same(rollup, duck_for(path), funnel.REPORT_FUNNEL_MONTH_ROLLUP_SQL)
+
+
+@pytest.mark.parametrize("run, sql, order", [
+    (funnel.run_report_funnel_ytd, funnel.REPORT_FUNNEL_YTD_ROWS_SQL, None),
+    (settlements.run_report_payout, settlements.REPORT_PAYOUT_ROWS_SQL, None),
+    (pnl.run_report_pnl, pnl.REPORT_PNL_ROWS_SQL, ("date", "account")),
+], ids=["report_funnel_ytd", "report_payout", "report_pnl"])
+def test_published_reports_match_sql(spark, data_root, run, sql, order):
+    path = f"{data_root}/sf0.01"
+    report = run(spark, path)
+    assert report.select("updated_at").distinct().count() == 1
+    rows = report.drop("updated_at")
+    if order is not None:
+        numbered = sorted(rows.collect(), key=lambda r: r.row_no)
+        keys = [tuple(getattr(r, c) for c in order) for r in numbered]
+        assert keys == sorted(keys, key=lambda k: tuple((v is None, v) for v in k))
+        assert [r.row_no for r in numbered] == list(range(1, len(numbered) + 1))
+        rows = rows.drop("row_no")
+    assert_same(rows, duck_for(path), sql)
