@@ -416,3 +416,28 @@ SELECT COALESCE(o.srid, s.srid) AS srid, o.srid IS NOT NULL AS in_orders, s.srid
 FROM o FULL JOIN s ON o.srid = s.srid"""
 
 REPORT_PAYOUT_ROWS_SQL = f"SELECT date_from, to_pay, credit, account FROM ({PAYOUT_BY_ACCOUNT_SQL})"
+
+
+def _typed_sql(name: str, target: T.DataType) -> str:
+    c = name
+    if isinstance(target, T.DateType):
+        d = f"TRY_CAST(substr(trim(CAST({c} AS VARCHAR)), 1, 10) AS DATE)"
+        return f"CASE WHEN {d} >= DATE '1677-09-22' THEN {d} END"
+    if isinstance(target, T.TimestampNTZType):
+        t = f"TRY_CAST(regexp_replace(trim({c}), '(Z|[+-][0-9]{{2}}:?[0-9]{{2}})$', '') AS TIMESTAMP)"
+        return (f"CASE WHEN {t} >= TIMESTAMP '1677-09-22 00:00:00' AND {t} < TIMESTAMP '2262-04-11 00:00:00' "
+                f"THEN {t} END")
+    if isinstance(target, T.DecimalType):
+        return (f"CASE WHEN isnan(TRY_CAST({c} AS DOUBLE)) THEN NULL "
+                f"ELSE TRY_CAST({c} AS DECIMAL({target.precision},{target.scale})) END")
+    if isinstance(target, T.BooleanType):
+        return f"CASE WHEN isnan(TRY_CAST({c} AS DOUBLE)) THEN NULL ELSE TRY_CAST({c} AS DOUBLE) <> 0 END"
+    if isinstance(target, T.StringType):
+        return f"CASE WHEN isnan(TRY_CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS VARCHAR) END"
+    sql_type = {T.IntegerType: "INTEGER", T.ShortType: "SMALLINT", T.LongType: "BIGINT"}[type(target)]
+    return f"TRY_CAST({c} AS {sql_type})"
+
+
+LOAD_SETTLEMENTS_SQL = (
+    "SELECT " + ",\n  ".join(f"{_typed_sql(f.name, f.dataType)} AS {f.name}" for f in SETTLEMENT_SCHEMA.fields)
+    + f"\nFROM {_PARSED} WHERE rk = 1")

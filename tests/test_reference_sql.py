@@ -41,6 +41,7 @@ CASES = [
     (settlements.run_payout_by_account, settlements.PAYOUT_BY_ACCOUNT_SQL),
     (settlements.run_payout_daily_total, settlements.PAYOUT_DAILY_TOTAL_SQL),
     (settlements.run_settlement_penalty_summary, settlements.SETTLEMENT_PENALTY_SUMMARY_SQL),
+    (settlements.run_load_settlements, settlements.LOAD_SETTLEMENTS_SQL),
     (orders.run_distinct_orders, orders.DISTINCT_ORDERS_SQL),
     (pnl.run_cost_coverage_gaps, pnl.COST_COVERAGE_GAPS_SQL),
     (pnl.run_article_unit_profit, pnl.ARTICLE_UNIT_PROFIT_SQL),
