@@ -783,3 +783,46 @@ SELECT nm_id, date, adv_spend, revenue,
 AD_COST_SHARE_SQL = _ad_cost_share_sql()
 
 REPORT_PNL_ROWS_SQL = f"SELECT * FROM ({LOAD_PNL_FLAT_RATE_SQL}) WHERE date >= DATE '2025-12-01'"
+
+
+def _rollup_sql() -> str:
+    from sellerlake.plans.ads import REGISTRY_ROWS_SQL, _SPEND_SUMS_SQL
+    spend_sums = _SPEND_SUMS_SQL.replace("payment_type", "a.payment_type").replace("upd_sum", "a.upd_sum")
+    r = lambda e: f"CAST(COALESCE(round({e}), 0) AS BIGINT)"
+    return f"""
+WITH u AS ({ARTICLE_UNIT_PROFIT_SQL}),
+s AS (SELECT nm_id, upper(account) AS account, date, SUM(price_with_disc) AS sales_sum, COUNT(*) AS sales_count
+  FROM ({ATTACH_ARTICLE_SQL}) WHERE is_realization IS TRUE GROUP BY 1, 2, 3),
+reg AS (SELECT advert_id, nm_id, upper(account) AS account FROM ({REGISTRY_ROWS_SQL}) WHERE nm_id IS NOT NULL),
+sp AS (SELECT reg.nm_id, reg.account, a.date, {spend_sums}
+  FROM ad_spend a JOIN reg ON reg.advert_id = a.advert_id GROUP BY 1, 2, 3),
+c AS (SELECT ar.nm_id, upper(ar.account) AS account, oc.date,
+    CAST(SUM(oc.purchase_price) AS DECIMAL(38,12)) / COUNT(oc.purchase_price) AS purchase_price
+  FROM (SELECT DISTINCT nm_id FROM articles) p JOIN articles ar ON ar.nm_id = p.nm_id
+  JOIN {_ONE_COST} oc ON oc.local_vendor_code = ar.local_vendor_code GROUP BY 1, 2, 3),
+np AS (SELECT nm_id, date, SUM(sum_net_profit) AS profit_by_orders FROM (SELECT DISTINCT * FROM net_profits) GROUP BY 1, 2),
+us AS (SELECT COALESCE(u.nm_id, s.nm_id) AS nm_id, COALESCE(u.account, s.account) AS account,
+    COALESCE(u.date, s.date) AS date, u.revenue, u.orders_count, u.profit, s.sales_sum, s.sales_count
+  FROM u FULL JOIN s ON s.nm_id = u.nm_id AND s.account = u.account AND s.date = u.date),
+usc AS (SELECT us.*, c.purchase_price FROM us LEFT JOIN c ON c.nm_id = us.nm_id AND c.account = us.account
+    AND c.date = us.date),
+j AS (SELECT COALESCE(usc.nm_id, sp.nm_id) AS nm_id, COALESCE(usc.account, sp.account) AS account,
+    COALESCE(usc.date, sp.date) AS date, usc.revenue, usc.orders_count, usc.profit, usc.sales_sum, usc.sales_count,
+    usc.purchase_price, sp.adv_spend, sp.bonuses
+  FROM usc FULL JOIN sp ON sp.nm_id = usc.nm_id AND sp.account = usc.account AND sp.date = usc.date),
+d AS (SELECT j.*, np.profit_by_orders,
+    j.sales_sum * 0.68 - COALESCE(j.sales_count, 0) * j.purchase_price AS profit_by_cond_sales
+  FROM j LEFT JOIN np ON np.nm_id = j.nm_id AND np.date = j.date
+  WHERE j.date BETWEEN DATE '2025-11-29' AND DATE '2025-12-28' AND j.account <> '0')
+SELECT account, {r("SUM(revenue)")} AS orders_sum, {r("SUM(sales_sum)")} AS sales_sum,
+  {r("SUM(profit)")} AS profit_by_ind_cond_orders, {r("SUM(profit_by_cond_sales)")} AS profit_by_ind_cond_sales,
+  {r("SUM(sales_count)")} AS sales_count, {r("SUM(orders_count)")} AS order_count,
+  {r("SUM(adv_spend)")} AS adv_spend, {r("SUM(bonuses)")} AS bonuses,
+  {r("SUM(profit_by_cond_sales) - SUM(adv_spend)")} AS profit_cond_sales_minus_adv_spend,
+  {r("SUM(orders_count * purchase_price)")} AS cost_price_orders,
+  {r("SUM(sales_count * purchase_price)")} AS cost_price_sales,
+  {r("SUM(profit_by_orders)")} AS general_profit_orders, date
+FROM d GROUP BY account, date"""
+
+
+LOAD_PNL_ROLLUP_SQL = _rollup_sql()

@@ -48,6 +48,7 @@ CASES = [
     (pnl.run_buyout_profit, pnl.BUYOUT_PROFIT_SQL),
     (pnl.run_load_pnl_flat_rate, pnl.LOAD_PNL_FLAT_RATE_SQL),
     (pnl.run_load_pnl_tariff, pnl.LOAD_PNL_TARIFF_SQL),
+    (pnl.run_load_pnl_rollup, pnl.LOAD_PNL_ROLLUP_SQL),
     (pnl.run_top_products_by_profit, pnl.TOP_PRODUCTS_BY_PROFIT_SQL),
     (pnl.run_ad_cost_share, pnl.AD_COST_SHARE_SQL),
     (pnl.run_attach_article, pnl.ATTACH_ARTICLE_SQL),
