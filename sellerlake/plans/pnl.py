@@ -797,7 +797,9 @@ reg AS (SELECT advert_id, nm_id, upper(account) AS account FROM ({REGISTRY_ROWS_
 sp AS (SELECT reg.nm_id, reg.account, a.date, {spend_sums}
   FROM ad_spend a JOIN reg ON reg.advert_id = a.advert_id GROUP BY 1, 2, 3),
 c AS (SELECT ar.nm_id, upper(ar.account) AS account, oc.date,
-    CAST(SUM(oc.purchase_price) AS DECIMAL(38,12)) / COUNT(oc.purchase_price) AS purchase_price
+    CASE WHEN COUNT(oc.purchase_price) = 0 THEN NULL ELSE CAST({_round_ratio(
+        "CAST(SUM(oc.purchase_price) * 100 AS HUGEINT) * 10000000000", "COUNT(oc.purchase_price)")}
+        AS DECIMAL(38,0)) * 0.000000000001 END AS purchase_price
   FROM (SELECT DISTINCT nm_id FROM articles) p JOIN articles ar ON ar.nm_id = p.nm_id
   JOIN {_ONE_COST} oc ON oc.local_vendor_code = ar.local_vendor_code GROUP BY 1, 2, 3),
 np AS (SELECT nm_id, date, SUM(sum_net_profit) AS profit_by_orders FROM (SELECT DISTINCT * FROM net_profits) GROUP BY 1, 2),
