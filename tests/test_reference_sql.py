@@ -107,3 +107,18 @@ def test_published_reports_match_sql(spark, data_root, run, sql, order):
         assert [r.row_no for r in numbered] == list(range(1, len(numbered) + 1))
         rows = rows.drop("row_no")
     assert_same(rows, duck_for(path), sql)
+
+
+@pytest.mark.parametrize("run, sql", [
+    (funnel.run_load_funnel_daily, funnel.LOAD_FUNNEL_DAILY_SQL),
+    (settlements.run_load_settlements, settlements.LOAD_SETTLEMENTS_SQL),
+    (funnel.run_upsert_funnel_batch, funnel.UPSERT_FUNNEL_BATCH_SQL),
+], ids=["load_funnel_daily", "load_settlements", "upsert_funnel_batch"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_root, run, sql):
+    path = f"{data_root}/sf0.001"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(run(spark, path), duck_for(path), sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
