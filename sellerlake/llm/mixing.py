@@ -32,8 +32,9 @@ from sellerlake.llm.shared import documents, let, saved, unit_hash
 SAMPLE = 20_000
 #: Tokens that tell domains apart best; the classifier looks for these only.
 VOCABULARY = 300
-#: A token must occur in this share of some domain's documents, and so many times as often as in another.
-MIN_SHARE, MIN_CONTRAST = 0.02, 5.0
+#: A token must occur in this share and this number of some domain's documents, and so many times as
+#: often as in another domain.
+MIN_SHARE, MIN_DOCUMENTS, MIN_CONTRAST = 0.02, 10, 5.0
 STEPS, TOLERANCE = 20, 1e-3
 TARGETS = {"high": 0.93, "low": 0.05, "toxic": 0.02}
 
@@ -58,7 +59,8 @@ def _classifier(docs: DataFrame, labelled: DataFrame, domains: list[str], sample
     shares = [F.col(f"n{i}") / F.lit(float(max(1, sizes.get(d, 0)))) for i, d in enumerate(domains)]
     most, least = F.greatest(*shares, F.lit(0.0)), F.least(*shares, F.lit(1.0))
     telling = most - least
-    best = (counts.where((most >= MIN_SHARE) & (most >= MIN_CONTRAST * least))
+    number = F.greatest(*[F.col(f"n{i}") for i in range(len(domains))], F.lit(0))
+    best = (counts.where((number >= MIN_DOCUMENTS) & (most >= MIN_SHARE) & (most >= MIN_CONTRAST * least))
             .orderBy(F.desc(telling), "token").limit(VOCABULARY).collect())
     # Per domain: the score of a text with none of the tokens, and what each token adds.
     scores = []
