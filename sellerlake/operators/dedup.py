@@ -1,6 +1,6 @@
 """Deduplication and top-1-per-group operators.
 
-"Latest arrival" and "best row" per key are aggregations (``max_by`` /
+"Latest arrival" and "best row" per key are aggregations (``max`` or
 ``min_by`` over a struct of the row), not windows: Spark computes a partial
 result in every map task before the shuffle, so even a key that holds a third
 of all rows sends only one row per task across the network.  Top-n lists use
@@ -45,9 +45,10 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], arrival: Sequence[str],
     Rows tied on arrival are decided by the ``tiebreak`` columns, largest first
     (NULL lowest), so the result never depends on how rows were partitioned.
     """
-    others = [c for c in df.columns if c not in keys]
-    order = F.struct(*[F.col(c) for c in list(arrival) + list(tiebreak)])
-    out = df.groupBy(*keys).agg(F.max_by(F.struct(*others), order).alias("_row"))
+    order = [c for c in dict.fromkeys([*arrival, *tiebreak]) if c not in keys]
+    others = [c for c in df.columns if c not in keys and c not in order]
+    # The columns that decide come first in the struct, so each crosses the network once.
+    out = df.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_row"))
     return out.select(*keys, "_row.*").select(df.columns)
 
 

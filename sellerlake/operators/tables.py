@@ -2,15 +2,11 @@
 
 Two layouts cover every table:
 
-* :class:`PartitionedTable` - Parquet partitioned by a date-like column.  An
-  upsert rewrites only the partitions its batch touches.  The batch is staged
-  once under ``_staging/<txn>``; the merged partitions are then written whole
-  to ``_pending/<txn>``; Spark's ``_SUCCESS`` marks them complete; then each
-  partition folder is swapped in by rename
-  (the old folder is kept under ``_replaced/<txn>``).  A job that stops
-  mid-swap is finished by the next writer before it does anything else, so a
-  rerun always yields the table one clean run would give.  Untouched
-  partitions are never opened for writing and stay byte-identical.
+* :class:`PartitionedTable` - Parquet partitioned by a date-like column.  Every write goes to a
+  folder of its own, ``txn=<id>``, that no reader looks at yet.  One small file, put in place by a
+  single rename, then names the folder that holds each partition; readers take the newest such
+  list and never write.  A writer that stops earlier leaves the table as it was.  Only the
+  partitions that a batch touches are rewritten; replaced folders stay until they are pruned.
 * :class:`SnapshotTable` - small or wholly rebuilt tables (tariffs, campaign
   registry, published reports, derived summaries).  Each write is a new
   numbered version; readers take the newest committed one, so the previous
@@ -24,7 +20,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,13 +61,27 @@ class _FS:
     def rename(self, src: str, dst: str) -> None:
         parent = dst.rsplit("/", 1)[0]
         self.mkdirs(parent)
-        if not self.fs.rename(self.p(src), self.p(dst)):
+        if self.exists(dst) or not self.fs.rename(self.p(src), self.p(dst)):
             raise OSError(f"rename failed: {src} -> {dst}")
 
-    def delete(self, path: str) -> None:
-        """Remove a folder this job created itself (staging output)."""
-        if self.exists(path):
-            self.fs.delete(self.p(path), True)
+    def write_text(self, path: str, text: str) -> None:
+        out = self.fs.create(self.p(path), False)
+        try:
+            out.write(bytearray(text.encode()))
+        finally:
+            out.close()
+
+    def read_text(self, path: str) -> str:
+        file = self.fs.open(self.p(path))
+        try:
+            return bytes(file.readAllBytes()).decode()
+        finally:
+            file.close()
+
+    def list_files(self, path: str) -> list[str]:
+        if not self.exists(path):
+            return []
+        return sorted(s.getPath().getName() for s in self.fs.listStatus(self.p(path)) if s.isFile())
 
     def list_dirs(self, path: str) -> list[str]:
         if not self.exists(path):
@@ -149,92 +159,81 @@ class PartitionedTable:
         self.partition_by = partition_by
         self._fs = _FS(spark, self.path)
 
-    # -- reading --------------------------------------------------------------
+    def _current(self) -> tuple[int, dict[str, str]]:
+        """The newest version number and the folder, below the table's, of each partition."""
+        versions = self._fs.list_files(f"{self.path}/_versions")
+        if not versions:
+            return 0, {}
+        folders = self._fs.read_text(f"{self.path}/_versions/{versions[-1]}").split()
+        return int(versions[-1]), {folder.split("/")[-1]: folder for folder in folders}
+
+    def _commit(self, version: int, folders: dict[str, str]) -> None:
+        """Publish the next version; fails if another writer has published it meanwhile."""
+        draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
+        self._fs.write_text(draft, "\n".join(sorted(folders.values())))
+        self._fs.rename(draft, f"{self.path}/_versions/{version + 1:010d}")
+
     def exists(self) -> bool:
-        return any(d.startswith(self.partition_by + "=") for d in self._fs.list_dirs(self.path))
+        return bool(self._current()[1])
 
     def read(self) -> DataFrame:
         """The table in declared column order (empty when nothing was written yet)."""
-        self.recover()
-        if not self.exists():
+        return self._read(self._current()[1].values())
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.schema(self.schema).parquet(self.path)
-        return df.select(self.schema.fieldNames())
-
-    # -- writing --------------------------------------------------------------
-    def recover(self) -> None:
-        """Finish any swap a stopped writer left half done (roll forward)."""
-        pending = f"{self.path}/_pending"
-        for txn in self._fs.list_dirs(pending):
-            folder = f"{pending}/{txn}"
-            if not self._fs.exists(f"{folder}/_SUCCESS"):
-                continue  # never completed: the live table was not touched
-            self._swap_in(folder, txn)
-
-    def _swap_in(self, folder: str, txn: str) -> None:
-        for part in self._fs.list_dirs(folder):
-            live = f"{self.path}/{part}"
-            if self._fs.exists(live):
-                self._fs.rename(live, f"{self.path}/_replaced/{txn}/{part}")
-            self._fs.rename(f"{folder}/{part}", live)
-        self._fs.rename(folder, f"{self.path}/_done/{txn}")
-
-    def _stage(self, rows: DataFrame, folder: str) -> list[str]:
-        """Write ``rows`` partitioned like the table; return the partition folders written."""
-        _spread(rows, self.partition_by, self.keys) \
-            .write.mode("errorifexists").partitionBy(self.partition_by).parquet(folder)
-        return [d for d in self._fs.list_dirs(folder) if d.startswith(self.partition_by + "=")]
-
-    def _read_parts(self, root: str, parts: list[str]) -> DataFrame:
-        df = (self.spark.read.schema(self.schema).option("basePath", root)
-              .parquet(*[f"{root}/{p}" for p in parts]))
-        return df.select(self.schema.fieldNames())
+        return (self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
+                .select(self.schema.fieldNames()))
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write ``rows`` partitioned like the table to a folder of their own."""
+        txn = f"txn={uuid.uuid4().hex[:16]}"
+        _spread(rows, self.partition_by, self.keys).write.partitionBy(self.partition_by).parquet(f"{self.path}/{txn}")
+        return {part: f"{txn}/{part}" for part in self._fs.list_dirs(f"{self.path}/{txn}")
+                if part.startswith(self.partition_by + "=")}
+
+    def _matches(self, rows: DataFrame, keys: DataFrame):
+        return reduce(lambda a, b: a & b, [rows[k].eqNullSafe(keys[f"_k_{k}"]) for k in self.keys])
+
+    def _holding(self, folders: dict[str, str], keys: DataFrame) -> set[str]:
+        """The partitions that hold any of ``keys``; a row may have moved from one to another."""
+        rows = self._read(folders.values()).select(*self.keys, F.col("_metadata.file_path").alias("_file"))
+        part = F.element_at(F.split("_file", "/"), -2)
+        return {r[0] for r in rows.join(keys, self._matches(rows, keys), "left_semi").select(part).distinct().collect()}
 
     def upsert(self, batch: DataFrame, check_keys: bool = True) -> list[str]:
         """Insert new keys and replace every non-key column of existing keys, even with NULL.
 
-        The batch is computed once and staged under ``_staging/<txn>``; its
-        partition folders name the partitions to rewrite, so no extra pass over the
-        batch is needed.  A batch that repeats a key is rejected before the live
-        table is touched.  Only the partitions holding batch rows are rewritten.
-        Returns the touched partition folders.
+        The batch is computed once and written; its partition folders name the partitions to
+        rewrite.  A batch that repeats a key is rejected before the table changes.  Where the
+        partition column is not part of the key, the old row of a key is removed from whichever
+        partition holds it.  Returns the partitions written.
         """
-        batch = batch.select(self.schema.fieldNames())
-        self.recover()
-        txn = uuid.uuid4().hex[:16]
-        staged = f"{self.path}/_staging/{txn}"
-        parts = self._stage(batch, staged)
-        try:
-            if not parts:
-                return []
-            staged_rows = self._read_parts(staged, parts)
-            if check_keys:
-                check_unique_keys(staged_rows, self.keys)
-            folder = f"{self.path}/_pending/{txn}"
-            live = [p for p in parts if self._fs.exists(f"{self.path}/{p}")]
-            if not live:
-                self._fs.rename(staged, folder)
-            else:
-                current = self._read_parts(self.path, live)
-                batch_keys = staged_rows.select([F.col(k).alias(f"_k_{k}") for k in self.keys])
-                on = reduce(lambda a, b: a & b,
-                            [current[k].eqNullSafe(batch_keys[f"_k_{k}"]) for k in self.keys])
-                merged = current.join(batch_keys, on, "left_anti").unionByName(staged_rows)
-                self._stage(merged, folder)
-            self._swap_in(folder, txn)
-            return parts
-        finally:
-            self._fs.delete(staged)
+        version, live = self._current()
+        staged = self._write(batch.select(self.schema.fieldNames()))
+        if not staged:
+            return []
+        rows = self._read(staged.values())
+        if check_keys:
+            check_unique_keys(rows, self.keys)
+        keys = rows.select([F.col(k).alias(f"_k_{k}") for k in self.keys])
+        touched = set(staged) & set(live)
+        if live and self.partition_by not in self.keys:
+            touched |= self._holding(live, keys)
+        if touched:
+            old = self._read(live[part] for part in sorted(touched))
+            staged = self._write(old.join(keys, self._matches(old, keys), "left_anti").unionByName(rows))
+        self._commit(version, {part: folder for part, folder in live.items() if part not in touched} | staged)
+        return sorted(staged)
 
     def replace_partitions(self, rows: DataFrame) -> list[str]:
         """Rewrite whole partitions with ``rows`` (keys outside ``rows`` in those partitions vanish)."""
-        rows = rows.select(self.schema.fieldNames())
-        self.recover()
-        txn = uuid.uuid4().hex[:16]
-        folder = f"{self.path}/_pending/{txn}"
-        parts = self._stage(rows, folder)
-        self._swap_in(folder, txn)
-        return parts
+        version, live = self._current()
+        written = self._write(rows.select(self.schema.fieldNames()))
+        self._commit(version, live | written)
+        return sorted(written)
 
 
 # ---------------------------------------------------------------------------

@@ -12,6 +12,7 @@ snapshot of an open month.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,20 +102,23 @@ def _monthly_rows(items: DataFrame) -> DataFrame:
     return items.where(F.col("report") == "monthly")
 
 
-def choose_daily(flat: DataFrame) -> DataFrame:
+def choose_daily(flat: DataFrame, columns: Sequence[str] = FUNNEL_COLUMNS) -> DataFrame:
     """Last arrival per (account, product, day), then one account per (product, day):
-    highest ``orders_sum``, then highest ``open_count`` (NULL last), then smallest account."""
+    highest ``orders_sum``, then highest ``open_count`` (NULL last), then smallest account.
+    Only ``columns`` and those that decide cross the network."""
+    decide = ["account", *DAILY_KEY, *ARRIVAL, "orders_sum", "open_count"]
+    flat = flat.select(*dict.fromkeys([*decide, *columns]))
     # Clustering by (product, day) serves both reductions, so rows cross the network once.
     latest = latest_per_key(flat.repartition("nm_id", "date"), ["account", "nm_id", "date"], ARRIVAL)
     rank = [F.col("orders_sum").isNull(), -F.col("orders_sum"),
             F.col("open_count").isNull(), -F.col("open_count"), F.col("account")]
-    return best_per_key(latest, DAILY_KEY, rank).select(FUNNEL_COLUMNS)
+    return best_per_key(latest, DAILY_KEY, rank).select(*columns)
 
 
-def funnel_daily_all(items: DataFrame) -> DataFrame:
-    """``funnel_daily`` over every daily item, with no date window and no fetch cutoff."""
+def funnel_daily_all(items: DataFrame, columns: Sequence[str] = FUNNEL_COLUMNS) -> DataFrame:
+    """``columns`` of ``funnel_daily`` over every daily item, with no date window and no fetch cutoff."""
     good, _ = split_overlong(flatten_items(_daily_rows(items)))
-    return choose_daily(good)
+    return choose_daily(good, columns)
 
 
 def _fetched_before(as_of: dt.date):
@@ -262,7 +266,7 @@ def funnel_monthly_rollup(funnel_daily: DataFrame) -> DataFrame:
 def report_funnel_month(spark: SparkSession, items: DataFrame, publish_to: str,
                         updated_at: dt.datetime | None = None) -> DataFrame:
     """Publish the monthly rollup of all daily funnel facts, numbered for the report."""
-    rollup = funnel_monthly_rollup(funnel_daily_all(items))
+    rollup = funnel_monthly_rollup(funnel_daily_all(items, ["month", "wild", "account", "avg_price", *REPORT_MEASURES]))
     order = [month_label_order(F.col("month")).asc_nulls_last(), F.col("orders_sum").desc(),
              F.col("account").asc_nulls_last(), F.col("wild").asc_nulls_last()]
     report = stamp(number_rows(rollup, order), updated_at)
@@ -414,11 +418,12 @@ def run_report_funnel_ytd(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_order_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return order_revenue(funnel_daily_all(Tables(spark, folder).funnel_items))
+    return order_revenue(funnel_daily_all(Tables(spark, folder).funnel_items, ["account", "date", "orders_sum", "order_count"]))
 
 
 def run_funnel_conversion_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    return funnel_conversion_monthly(funnel_daily_all(Tables(spark, folder).funnel_items))
+    return funnel_conversion_monthly(funnel_daily_all(
+        Tables(spark, folder).funnel_items, ["nm_id", "month", "open_count", "cart_count", "order_count", "buyout_count"]))
 
 
 def run_funnel_month_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -427,13 +432,15 @@ def run_funnel_month_latest_snapshot(spark: SparkSession, folder: str) -> DataFr
 
 
 def run_stock_cover_days(spark: SparkSession, folder: str) -> DataFrame:
-    return stock_cover_days(funnel_daily_all(Tables(spark, folder).funnel_items))
+    return stock_cover_days(funnel_daily_all(
+        Tables(spark, folder).funnel_items, ["nm_id", "date", "stocks_wb", "stocks_mp", "avg_orders_count_per_day"]))
 
 
 def run_cost_of_orders(spark: SparkSession, folder: str) -> DataFrame:
     from sellerlake.plans.pnl import one_cost_per_code
     t = Tables(spark, folder)
-    return cost_of_orders(funnel_daily_all(t.funnel_items), one_cost_per_code(t.cost_prices))
+    daily = funnel_daily_all(t.funnel_items, ["account", "date", "wild", "order_count"])
+    return cost_of_orders(daily, one_cost_per_code(t.cost_prices))
 
 
 def run_orders_forecast(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,8 +48,7 @@ def buyout_propensity(order_lines: DataFrame, sale_records: DataFrame, articles:
     aggregation over the training rows, joined back by key, so the model scales
     like a group-by.  Scoring reads no sale records of the scored order lines.
     """
-    orders = latest_orders(order_lines).select("srid", "nm_id", "account", "warehouse_name", "date",
-                                               "discount_percent")
+    orders = latest_orders(order_lines, ["nm_id", "account", "warehouse_name", "date"]).drop("last_change_date")
     subjects = articles.groupBy("nm_id").agg(F.min("subject_name").alias("subject_name"))
     orders = orders.join(subjects, "nm_id", "left").withColumn("account", account_key("account"))
     train = (orders.where(F.col("date") < F.lit(cutoff))
@@ -72,6 +71,18 @@ def buyout_propensity(order_lines: DataFrame, sale_records: DataFrame, articles:
     return scored.select("srid", F.coalesce(prob, F.col("p0"), F.lit(0.5)).cast("double").alias("probability"))
 
 
+def bought_together(order_lines: DataFrame) -> DataFrame:
+    """Pairs of products that share orders, with how much oftener than by chance (``lift``)."""
+    baskets = order_lines.select("order_id", "nm_id").distinct()
+    total = order_lines.select("order_id").distinct().count()
+    sizes = baskets.groupBy("nm_id").agg(F.count("*").alias("orders"))
+    pairs = (baskets.withColumnRenamed("nm_id", "nm_a").join(baskets.withColumnRenamed("nm_id", "nm_b"), "order_id")
+             .where("nm_a < nm_b").groupBy("nm_a", "nm_b").agg(F.count("*").alias("together")))
+    return (pairs.join(sizes.toDF("nm_a", "orders_a"), "nm_a").join(sizes.toDF("nm_b", "orders_b"), "nm_b")
+            .select("nm_a", "nm_b", "together", "orders_a", "orders_b",
+                    ((F.col("together") * total).cast("double") / (F.col("orders_a") * F.col("orders_b"))).alias("lift")))
+
+
 PROPENSITY_CUTOFF = dt.date(2025, 11, 1)
 
 
@@ -88,6 +99,17 @@ def run_buyout_propensity(spark: SparkSession, folder: str) -> DataFrame:
     return buyout_propensity(t.order_lines, t.sale_records, t.articles, PROPENSITY_CUTOFF)
 
 
+def run_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return bought_together(Tables(spark, folder).order_lines)
+
+
+BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT order_id, nm_id FROM order_lines), n AS (SELECT nm_id, COUNT(*) AS orders FROM b GROUP BY nm_id),
+p AS (SELECT x.nm_id AS nm_a, y.nm_id AS nm_b, COUNT(*) AS together FROM b x JOIN b y USING (order_id) WHERE x.nm_id < y.nm_id GROUP BY 1, 2)
+SELECT nm_a, nm_b, together, a.orders AS orders_a, z.orders AS orders_b,
+  CAST(together * (SELECT COUNT(DISTINCT order_id) FROM order_lines) AS DOUBLE) / (a.orders * z.orders) AS lift
+FROM p JOIN n a ON a.nm_id = nm_a JOIN n z ON z.nm_id = nm_b"""
+
 DISTINCT_ORDERS_SQL = "SELECT account, COUNT(DISTINCT order_id) AS orders FROM order_lines GROUP BY account"
 
 APPROX_DISTINCT_ORDERS_EXACT_SQL = """

@@ -75,9 +75,10 @@ def unique_sales(sale_records: DataFrame) -> DataFrame:
     return sale_records.dropDuplicates()
 
 
-def latest_orders(order_lines: DataFrame) -> DataFrame:
-    """Each order line's latest version (greatest ``last_change_date``), cancelled ones included."""
-    return latest_per_key(order_lines, ["srid"], ["last_change_date"])
+def latest_orders(order_lines: DataFrame, columns=("nm_id", "date", "price_with_disc")) -> DataFrame:
+    """Each order line's latest version (greatest ``last_change_date``), cancelled ones included.
+    Only ``columns`` are read and shuffled."""
+    return latest_per_key(order_lines.select("srid", "last_change_date", *columns), ["srid"], ["last_change_date"])
 
 
 def article_map(articles: DataFrame) -> DataFrame:
@@ -435,12 +436,12 @@ def store_pnl(spark: SparkSession, rows: DataFrame, target: str, schema, as_of,
 
 
 def report_pnl(stored: DataFrame, since, publish_to: str, spark: SparkSession,
-               history_to: str | None = None, as_of=None, history_days: int = 52,
+               history_to: str | None = None, history: DataFrame | None = None, as_of=None, history_days: int = 52,
                updated_at: dt.datetime | None = None) -> DataFrame:
     """Publish the stored P&L since ``since``, numbered by date then account, stamped.
 
-    With ``history_to``, the last ``history_days`` days are also appended as text
-    to a history report, without deduplication.
+    With ``history_to``, the last ``history_days`` days of ``history`` (the whole stored table)
+    are also appended as text to a history report, without deduplication.
     """
     rows = fill_zero(stored.where(F.col("date") >= F.lit(as_date(since))))
     numbered = number_rows(rows, [F.col("date").asc_nulls_last(), F.col("account").asc_nulls_last()])
@@ -448,7 +449,8 @@ def report_pnl(stored: DataFrame, since, publish_to: str, spark: SparkSession,
     table = SnapshotTable(spark, publish_to)
     table.replace(report)
     if history_to is not None and as_of is not None:
-        recent = stored.where(F.col("date") >= F.lit(as_date(as_of) - dt.timedelta(days=history_days)))
+        whole = stored if history is None else history
+        recent = whole.where(F.col("date") >= F.lit(as_date(as_of) - dt.timedelta(days=history_days)))
         publish_append(stamp(recent.select([F.col(c).cast("string") for c in recent.columns]),
                              updated_at), history_to)
     return table.read()
@@ -562,9 +564,14 @@ def run_load_pnl_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_report_pnl(spark: SparkSession, folder: str) -> DataFrame:
-    stored = run_load_pnl_flat_rate(spark, folder)
+    """Load the last two 28-day windows, as earlier runs would have, and publish the newer one;
+    the history takes 52 days from the table."""
+    tables, target = Tables(spark, folder), fresh_folder(spark, "conditions_calculation_flat")
+    for as_of in (AS_OF - dt.timedelta(days=28), AS_OF):
+        stored = store_pnl(spark, pnl_flat_rate(tables, as_of, 28), target, PNL_FLAT_SCHEMA, as_of, 28)
     publish_to = fresh_folder(spark, "report_pnl")
-    return report_pnl(stored, REPORT_SINCE, publish_to, spark, history_to=publish_to + "_history", as_of=AS_OF)
+    return report_pnl(stored, REPORT_SINCE, publish_to, spark, history_to=publish_to + "_history",
+                      history=pnl_table(spark, target).read(), as_of=AS_OF)
 
 
 def run_load_tariffs(spark: SparkSession, folder: str) -> DataFrame:

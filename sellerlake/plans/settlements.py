@@ -11,6 +11,7 @@ field; the payout and audit queries read that table.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 
 from sellerlake.functions import (DOC_RETURN, DOC_SALE, as_date, is_credit_deduction, parse_local_time,
                                   parse_number, settlement_week_start)
-from sellerlake.operators.dedup import latest_per_key, top_n_per_group
+from sellerlake.operators.dedup import latest_per_key, rows_at_max, top_n_per_group
 from sellerlake.operators.relational import fill_zero, stamp
 from sellerlake.operators.tables import PartitionedTable, SnapshotTable, refresh_derived
 from sellerlake.schemas import SETTLEMENT_KEY, SETTLEMENT_SCHEMA
@@ -98,15 +99,30 @@ def content_lines(raw: DataFrame) -> DataFrame:
 TIEBREAK = [c for c in SETTLEMENT_SCHEMA.fieldNames() if c not in SETTLEMENT_KEY]
 
 
-def settlements(raw: DataFrame) -> DataFrame:
-    """The settlement table's rows: one per line key, the last arrival winning, then typed."""
+def settlements(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The settlement table's rows: one per line key, the last arrival winning, then typed.
+
+    With ``columns``, only those are typed and returned.  All others still cross the network
+    once, because the whole content decides ties.
+    """
+    wanted = [c for c in SETTLEMENT_SCHEMA.fieldNames() if columns is None or c in columns]
     lines = content_lines(raw)
     tiebreak = [c for c in TIEBREAK if c in lines.columns]
     # Line keys are nearly unique, so a map-side partial result saves almost nothing;
     # clustering by key first gives the same single shuffle and spreads the
     # wide-row reduction over every task even when the input is one large file.
     latest = latest_per_key(lines.repartition(*SETTLEMENT_KEY), list(SETTLEMENT_KEY), ARRIVAL, tiebreak)
-    return normalize_settlement(latest).select(SETTLEMENT_SCHEMA.fieldNames())
+    return normalize_settlement(latest).select(wanted)
+
+
+def landed_since(raw: DataFrame, first: dt.date, last: dt.date | None = None) -> DataFrame:
+    """Lines whose week may start between ``first`` and ``last``, by their text, so that the filter
+    reaches the scan.  Blank and unreadable weeks stay in: a later line may replace them."""
+    week = F.col("date_from")
+    near = week >= F.lit(first.isoformat())
+    if last is not None:
+        near = near & (week < F.lit((last + dt.timedelta(days=1)).isoformat()))
+    return raw.where(near | week.isNull() | (week < "1") | (week >= ":"))
 
 
 def settlement_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -114,8 +130,8 @@ def settlement_table(spark: SparkSession, path: str) -> PartitionedTable:
 
     A reload of recent weeks rewrites only those weeks, and queries filtered on
     ``date_from`` prune the rest.  The week grows the partition count by one per
-    week however many accounts there are.  A report's lines always carry its
-    week, so a line key never moves between partitions.
+    week however many accounts there are.  A line that lands again with another or a
+    newly filled week moves to that week's partition.
     """
     return PartitionedTable(spark, path, SETTLEMENT_SCHEMA, list(SETTLEMENT_KEY), "date_from")
 
@@ -127,11 +143,12 @@ def load_settlements(spark: SparkSession, raw: DataFrame, target: str,
     With ``as_of`` and ``weeks``, only the ``weeks`` Monday-to-Sunday settlement weeks
     counted back from the latest Sunday are loaded (the trailing reload).
     """
-    rows = settlements(raw)
     if as_of is not None and weeks is not None:
         first = settlement_week_start(as_date(as_of), weeks - 1)
         last = settlement_week_start(as_date(as_of), 0)
-        rows = rows.where(F.col("date_from").between(F.lit(first), F.lit(last)))
+        rows = settlements(landed_since(raw, first, last)).where(F.col("date_from").between(F.lit(first), F.lit(last)))
+    else:
+        rows = settlements(raw)
     table = settlement_table(spark, target)
     table.upsert(rows, check_keys=False)
     stored = table.read()
@@ -284,6 +301,47 @@ def numeric_overflow_audit(raw: DataFrame, columns=AUDIT_COLUMNS, limit: float =
     return stats.join(picked, "column_name").select("column_name", "over_count", "max_value", "samples")
 
 
+def payout_revisions(raw: DataFrame) -> DataFrame:
+    """How much each weekly report changed between the first and the last arrival of its lines."""
+    doc, amount = F.col("doc_type_name"), F.when(~F.isnan("ppvz_for_pay"), F.col("ppvz_for_pay")).cast("decimal(12,2)")
+    pay = F.coalesce(F.when(doc == DOC_SALE, amount).when(doc == DOC_RETURN, -amount), F.lit(0)).cast("decimal(12,2)")
+    content = [c for c in TIEBREAK if c in raw.columns]
+    lines = content_lines(raw).select(*SETTLEMENT_KEY, "account", _typed("date_from", T.DateType(), T.StringType()).alias("date_from"),
+                                      pay.alias("pay"), F.struct(*ARRIVAL, *content).alias("arrival"))
+    ends = lines.groupBy(*SETTLEMENT_KEY).agg(F.min_by("pay", "arrival").alias("first"),
+                                              F.max_by(F.struct("account", "date_from", "pay"), "arrival").alias("last"))
+    sums = ends.groupBy("last.account", "last.date_from").agg(
+        F.count("*").alias("lines"), F.count_if(F.col("first") != F.col("last.pay")).alias("revised"),
+        F.sum("first").cast("decimal(18,2)").alias("first_pay"), F.sum("last.pay").cast("decimal(18,2)").alias("last_pay"))
+    return sums.withColumn("change", (F.col("last_pay") - F.col("first_pay")).cast("decimal(18,2)"))
+
+
+def rows_at_largest_discount(stored: DataFrame) -> DataFrame:
+    """The settlement lines with the largest cashback discount, ties included."""
+    return rows_at_max(stored, "cashback_discount").select(
+        *SETTLEMENT_KEY, "account", "date_from", "nm_id", "cashback_discount")
+
+
+def order_outcomes(order_lines: DataFrame, sale_records: DataFrame, stored: DataFrame) -> DataFrame:
+    """Every order line's end (returned, bought, cancelled or open) and the money settled for it."""
+    orders = latest_per_key(order_lines.select("srid", "last_change_date", "account", "nm_id", "date", "price_with_disc", "is_cancel"),
+                            ["srid"], ["last_change_date"])
+    kind = F.substring("sale_id", 1, 1)
+    ends = sale_records.groupBy("srid").agg(F.min(F.when(kind == "R", F.col("date"))).alias("returned"),
+                                            F.min(F.when(kind == "S", F.col("date"))).alias("bought"))
+    doc, pay = F.col("doc_type_name"), F.col("ppvz_for_pay")
+    gain = F.when(doc == DOC_SALE, pay).when(doc == DOC_RETURN, -pay)
+    parts = [F.coalesce(c, F.lit(0)) for c in (gain, F.col("delivery_rub"), F.col("penalty"))]
+    money = (stored.where("srid is not null").groupBy("srid")
+             .agg(F.sum(parts[0] - parts[1] - parts[2]).cast("decimal(18,2)").alias("settled")))
+    outcome = (F.when(F.col("returned").isNotNull(), "returned").when(F.col("bought").isNotNull(), "bought")
+               .when(F.col("is_cancel"), "cancelled").otherwise("open"))
+    return (orders.join(ends, "srid", "left").join(money, "srid", "left")
+            .select("srid", F.upper("account").alias("account"), "nm_id", F.col("date").alias("order_date"),
+                    F.col("price_with_disc").alias("price"), outcome.alias("outcome"),
+                    F.coalesce("returned", "bought").alias("outcome_date"), "settled"))
+
+
 # ---------------------------------------------------------------------------
 # Entry points over a data folder
 
@@ -291,8 +349,11 @@ AS_OF = dt.date(2025, 12, 29)
 SINCE = dt.date(2025, 6, 1)
 
 
-def _stored(spark: SparkSession, folder: str) -> DataFrame:
-    return settlements(Tables(spark, folder).settlement_lines)
+PAYOUT = ["account", "date_from", "doc_type_name", "bonus_type_name", "ppvz_for_pay", "delivery_rub", "penalty", "deduction"]
+
+
+def _stored(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
+    return settlements(Tables(spark, folder).settlement_lines, columns)
 
 
 def run_load_settlements(spark: SparkSession, folder: str) -> DataFrame:
@@ -301,43 +362,57 @@ def run_load_settlements(spark: SparkSession, folder: str) -> DataFrame:
                             summaries=target + "_penalty_summary")
 
 
+def run_rows_at_max(spark: SparkSession, folder: str) -> DataFrame:
+    return rows_at_largest_discount(_stored(spark, folder, [*SETTLEMENT_KEY, "account", "date_from", "nm_id", "cashback_discount"]))
+
+
+def run_payout_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    return payout_revisions(Tables(spark, folder).settlement_lines)
+
+
+def run_order_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    tables = Tables(spark, folder)
+    return order_outcomes(tables.order_lines, tables.sale_records, _stored(spark, folder, ["srid", *PAYOUT]))
+
+
 def run_payout_by_account(spark: SparkSession, folder: str) -> DataFrame:
-    return payout_by_account(_stored(spark, folder), SINCE)
+    return payout_by_account(_stored(spark, folder, PAYOUT), SINCE)
 
 
 def run_payout_daily_total(spark: SparkSession, folder: str) -> DataFrame:
-    return payout_daily_total(_stored(spark, folder), AS_OF, 14)
+    recent = landed_since(Tables(spark, folder).settlement_lines, AS_OF - dt.timedelta(days=14))
+    return payout_daily_total(settlements(recent, PAYOUT), AS_OF, 14)
 
 
 def run_report_payout(spark: SparkSession, folder: str) -> DataFrame:
-    return report_payout(spark, _stored(spark, folder), SINCE, fresh_folder(spark, "report_payout"))
+    return report_payout(spark, _stored(spark, folder, PAYOUT), SINCE, fresh_folder(spark, "report_payout"))
 
 
 def run_settlement_penalty_summary(spark: SparkSession, folder: str) -> DataFrame:
     target = fresh_folder(spark, "settlement_penalty_summary")
     table = SnapshotTable(spark, target)
-    table.replace(settlement_penalty_summary(_stored(spark, folder)))
+    table.replace(settlement_penalty_summary(_stored(spark, folder, PAYOUT)))
     return table.read()
 
 
 def run_return_rate_by_subject(spark: SparkSession, folder: str) -> DataFrame:
-    return return_rate_by_subject(_stored(spark, folder))
+    return return_rate_by_subject(_stored(spark, folder, ["doc_type_name", "subject_name", "date_from", "quantity"]))
 
 
 def run_logistics_cost_share(spark: SparkSession, folder: str) -> DataFrame:
-    return logistics_cost_share(_stored(spark, folder))
+    return logistics_cost_share(_stored(spark, folder, ["account", "date_from", "doc_type_name", "delivery_rub", "retail_amount"]))
 
 
 def run_approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return approx_price_quantiles(_stored(spark, folder))
+    return approx_price_quantiles(_stored(spark, folder, ["doc_type_name", "subject_name", "retail_price_withdisc_rub"]))
 
 
 def run_approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
-    return approx_top_products(_stored(spark, folder))
+    return approx_top_products(_stored(spark, folder, ["doc_type_name", "nm_id"]))
 
 
 def run_settlement_order_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    return settlement_order_reconciliation(_stored(spark, folder), Tables(spark, folder).order_lines)
+    return settlement_order_reconciliation(_stored(spark, folder, ["doc_type_name", *SETTLEMENT_KEY]), Tables(spark, folder).order_lines)
 
 
 def run_numeric_overflow_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -415,6 +490,17 @@ SELECT COALESCE(o.srid, s.srid) AS srid, o.srid IS NOT NULL AS in_orders, s.srid
   CAST(COALESCE(s.sale_lines, 0) AS BIGINT) AS sale_lines, o.order_date
 FROM o FULL JOIN s ON o.srid = s.srid"""
 
+ORDER_OUTCOMES_SQL = f"""
+WITH stored AS ({STORED_SQL}),
+o AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY srid ORDER BY last_change_date DESC) AS rk FROM order_lines) WHERE rk = 1),
+e AS (SELECT srid, MIN(date) FILTER (sale_id LIKE 'R%') AS r, MIN(date) FILTER (sale_id LIKE 'S%') AS b FROM sale_records GROUP BY srid),
+m AS (SELECT srid, CAST(SUM(COALESCE(CASE doc_type_name WHEN 'Продажа' THEN ppvz_for_pay WHEN 'Возврат' THEN -ppvz_for_pay END, 0)
+    - COALESCE(delivery_rub, 0) - COALESCE(penalty, 0)) AS DECIMAL(18,2)) AS settled FROM stored WHERE srid IS NOT NULL GROUP BY srid)
+SELECT o.srid, upper(o.account) AS account, o.nm_id, o.date AS order_date, o.price_with_disc AS price,
+  CASE WHEN r IS NOT NULL THEN 'returned' WHEN b IS NOT NULL THEN 'bought' WHEN o.is_cancel THEN 'cancelled' ELSE 'open' END AS outcome,
+  COALESCE(r, b) AS outcome_date, settled
+FROM o LEFT JOIN e ON o.srid = e.srid LEFT JOIN m ON o.srid = m.srid"""
+
 REPORT_PAYOUT_ROWS_SQL = f"SELECT date_from, to_pay, credit, account FROM ({PAYOUT_BY_ACCOUNT_SQL})"
 
 
@@ -441,3 +527,13 @@ def _typed_sql(name: str, target: T.DataType) -> str:
 LOAD_SETTLEMENTS_SQL = (
     "SELECT " + ",\n  ".join(f"{_typed_sql(f.name, f.dataType)} AS {f.name}" for f in SETTLEMENT_SCHEMA.fields)
     + f"\nFROM {_PARSED} WHERE rk = 1")
+
+PAYOUT_REVISIONS_SQL = f"""
+WITH a AS (SELECT *, CAST(CASE WHEN isnan(ppvz_for_pay) OR ppvz_for_pay IS NULL THEN 0 WHEN doc_type_name = 'Продажа' THEN ppvz_for_pay
+      WHEN doc_type_name = 'Возврат' THEN -ppvz_for_pay ELSE 0 END AS DECIMAL(12,2)) AS pay, row_number() OVER (
+    PARTITION BY realizationreport_id, rrd_id, srid ORDER BY fetched_at NULLS FIRST, page_no NULLS FIRST, line_pos NULLS FIRST, {_TIES.replace(" DESC NULLS LAST", " NULLS FIRST")}) AS nth FROM {_PARSED}),
+f AS (SELECT realizationreport_id AS r, rrd_id AS d, srid AS s, pay AS first FROM a WHERE nth = 1)
+SELECT account, TRY_CAST(date_from AS DATE) AS date_from, COUNT(*) AS lines, COUNT(*) FILTER (first <> pay) AS revised,
+  CAST(SUM(first) AS DECIMAL(18,2)) AS first_pay, CAST(SUM(pay) AS DECIMAL(18,2)) AS last_pay, CAST(SUM(pay) - SUM(first) AS DECIMAL(18,2)) AS change
+FROM a JOIN f ON realizationreport_id IS NOT DISTINCT FROM r AND rrd_id IS NOT DISTINCT FROM d AND srid IS NOT DISTINCT FROM s
+WHERE rk = 1 GROUP BY 1, 2"""

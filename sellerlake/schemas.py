@@ -48,15 +48,15 @@ SETTLEMENT_DDL = (
     "dlv_prc string, fix_tariff_date_from date, fix_tariff_date_to date, subject_name string, "
     "nm_id bigint, brand_name string, sa_name string, ts_name string, barcode string, "
     "doc_type_name string, quantity int, retail_price decimal(12,2), retail_amount decimal(12,2), "
-    "sale_percent smallint, commission_percent decimal(5,2), office_name string, "
+    "sale_percent smallint, commission_percent decimal(12,2), office_name string, "
     "supplier_oper_name string, order_dt timestamp_ntz, sale_dt timestamp_ntz, rr_dt date, "
     "shk_id bigint, retail_price_withdisc_rub decimal(12,2), delivery_amount int, "
     "return_amount int, delivery_rub decimal(12,2), gi_box_type_name string, "
-    "product_discount_for_report decimal(5,2), supplier_promo decimal(12,2), "
-    "ppvz_spp_prc decimal(5,2), ppvz_kvw_prc_base decimal(5,2), ppvz_kvw_prc decimal(5,2), "
-    "sup_rating_prc_up decimal(5,2), is_kgvp_v2 boolean, ppvz_sales_commission decimal(12,2), "
+    "product_discount_for_report decimal(12,2), supplier_promo decimal(12,2), "
+    "ppvz_spp_prc decimal(12,2), ppvz_kvw_prc_base decimal(12,2), ppvz_kvw_prc decimal(12,2), "
+    "sup_rating_prc_up decimal(12,2), is_kgvp_v2 boolean, ppvz_sales_commission decimal(12,2), "
     "ppvz_for_pay decimal(12,2), ppvz_reward decimal(12,2), acquiring_fee decimal(12,2), "
-    "acquiring_percent decimal(5,2), payment_processing string, acquiring_bank string, "
+    "acquiring_percent decimal(12,2), payment_processing string, acquiring_bank string, "
     "ppvz_vw decimal(12,2), ppvz_vw_nds decimal(12,2), ppvz_office_name string, "
     "ppvz_office_id int, ppvz_supplier_id int, ppvz_supplier_name string, ppvz_inn string, "
     "declaration_number string, bonus_type_name string, sticker_id string, site_country string, "

@@ -109,8 +109,8 @@ def scan_settlement_pages(spark: SparkSession, path: str, line_schema: T.StructT
 
 
 CARD_TYPE = _schema(
-    "nm_id bigint, imt_id bigint, vendor_code string, subject_id bigint, subject_name string, "
-    "brand string, title string, updated_at string")
+    "nmID bigint, imtID bigint, vendorCode string, subjectID bigint, subjectName string, "
+    "brand string, title string, updatedAt string")
 CHARACTERISTIC_TYPE = T.ArrayType(T.StructType([
     T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
     T.StructField("value", T.StringType())]))
@@ -132,9 +132,10 @@ def scan_card_pages(spark: SparkSession, path: str) -> DataFrame:
     pages = _read(spark, path, card_page_schema())
     cards = pages.select("account", _fetch_time(F.col("fetched_at")).alias("fetched_at"),
                          F.col("page").alias("page_no"), F.explode("cards").alias("c"))
-    return cards.select("c.nm_id", "account", "c.imt_id", "c.vendor_code", "c.subject_id",
-                        "c.subject_name", "c.brand", "c.title", "c.characteristics",
-                        _fetch_time(F.col("c.updated_at")).alias("updated_at"), "fetched_at", "page_no")
+    return cards.select(F.col("c.nmID").alias("nm_id"), "account", F.col("c.imtID").alias("imt_id"),
+                        F.col("c.vendorCode").alias("vendor_code"), F.col("c.subjectID").alias("subject_id"),
+                        F.col("c.subjectName").alias("subject_name"), "c.brand", "c.title", "c.characteristics",
+                        _fetch_time(F.col("c.updatedAt")).alias("updated_at"), "fetched_at", "page_no")
 
 
 UNIFIED_PAGE_SCHEMA = T.StructType([
@@ -193,9 +194,11 @@ def scan_campaign_stats(spark: SparkSession, path: str) -> DataFrame:
                        "s.views", "s.clicks", "s.ctr", "s.cpc", "s.spend", "s.atbs", "s.orders", "fetched_at")
 
 
+ORDER_DUMP_SCHEMA = _schema(
+    "account string, order_id bigint, supply_id string, srid string, nm_id bigint, supplier_article string, "
+    "date date, last_change_date timestamp_ntz, price_with_disc decimal(12,2), is_cancel boolean")
+
+
 def scan_order_dump(spark: SparkSession, path: str) -> DataFrame:
-    """A JSON dump of order records (one array per file)."""
-    schema = T.StructType([T.StructField("orders", T.ArrayType(_schema(
-        "account string, order_id bigint, supply_id string")))])
-    dump = spark.read.schema(schema).option("multiLine", True).json(path)
-    return dump.select(F.explode("orders").alias("o")).select("o.*")
+    """Typed order rows from JSON dumps of the order feed, one plain array of orders per file."""
+    return spark.read.schema(ORDER_DUMP_SCHEMA).option("multiLine", True).json(path)

@@ -120,3 +120,11 @@ def test_forecast_uses_weekly_median(spark):
     fd = spark.createDataFrame(rows, "nm_id bigint, date date, order_count bigint")
     got = funnel.orders_forecast(fd, start).first().forecast
     assert got == 17.5
+
+
+def test_only_needed_columns_are_shuffled(spark, data_root):
+    items = Tables(spark, f"{data_root}/sf0.001").funnel_items
+    revenue = funnel.order_revenue(funnel.funnel_daily_all(items, ["account", "date", "orders_sum", "order_count"]))
+    plan = revenue._jdf.queryExecution().optimizedPlan().toString()
+    shuffled = plan.split("RepartitionByExpression")[1].split("\n")[1]
+    assert "orders_sum" in shuffled and "avg_price" not in shuffled and "balance_sum" not in shuffled

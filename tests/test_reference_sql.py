@@ -12,6 +12,9 @@ from tests.conftest import duck_for
 from tests.helpers import assert_same
 
 CASES = [
+    (settlements.run_order_outcomes, settlements.ORDER_OUTCOMES_SQL),
+    (settlements.run_payout_revisions, settlements.PAYOUT_REVISIONS_SQL),
+    (orders.run_bought_together, orders.BOUGHT_TOGETHER_SQL),
     (ads.run_live_campaign_ids, ads.LIVE_CAMPAIGN_IDS_SQL),
     (ads.run_campaign_day_worklist, ads.CAMPAIGN_DAY_WORKLIST_SQL),
     (ads.run_collect_campaign_stats, ads.COLLECT_CAMPAIGN_STATS_SQL),

@@ -48,9 +48,36 @@ def test_typing_and_last_arrival(spark):
     assert one.is_kgvp_v2 is True and one.date_from == dt.date(2025, 12, 1)
 
 
-def test_percent_overflow_becomes_null(spark):
+def test_large_percentages_are_kept(spark):
     out = st.settlements(lines(spark, [line(1, commission=1234.5)])).first()
-    assert out.commission_percent is None
+    assert out.commission_percent == Decimal("1234.50")
+
+
+def test_line_that_gets_its_week_later_is_stored_once(spark, scratch):
+    blank, filled = line(1, week=""), line(1, week="2025-12-01", fetched=T0 + dt.timedelta(days=7))
+    other = line(2, week="2025-11-24")
+    for name, batches in {"filled": ([blank, other], [filled]), "blanked": ([filled, other], [blank])}.items():
+        for batch in batches:
+            stored = st.load_settlements(spark, lines(spark, batch), f"{scratch}/{name}")
+        got = {r.rrd_id: r.date_from for r in stored.collect()}
+        assert stored.count() == 2
+        assert got == {1: dt.date(2025, 12, 1) if name == "filled" else None, 2: dt.date(2025, 11, 24)}
+
+
+def test_outcome_of_every_order_line(spark):
+    day, orders = dt.date(2025, 12, 1), "srid string, last_change_date timestamp_ntz, account string, nm_id long, date date, price_with_disc decimal(12,2), is_cancel boolean"
+    landed = spark.createDataFrame([(s, T0, "кедр", 1, day, Decimal(5), s in "cd") for s in "abcd"] + [("a", T0 - dt.timedelta(days=1), "x", 2, day, None, True)], orders)
+    sales = spark.createDataFrame([("S1", "a", day), ("R1", "b", day + dt.timedelta(days=3)), ("S2", "b", day), ("S3", "d", day)], "sale_id string, srid string, date date")
+    stored = st.settlements(lines(spark, [line(1, srid="b", pay=100.0), line(2, srid="b", doc="Возврат", pay=100.0, delivery=7.0)]))
+    got = {r.srid: (r.account, r.outcome, r.outcome_date, r.settled) for r in st.order_outcomes(landed, sales, stored).collect()}
+    assert got == {"a": ("КЕДР", "bought", day, None), "b": ("КЕДР", "returned", day + dt.timedelta(days=3), Decimal("-7.00")),
+                   "c": ("КЕДР", "cancelled", None, None), "d": ("КЕДР", "bought", day, None)}
+
+
+def test_largest_discount_keeps_ties(spark):
+    stored = st.settlements(lines(spark, [line(1), line(2), line(3), line(4)]).withColumn(
+        "cashback_discount", F.element_at(F.array(*map(F.lit, (1.0, 9.0, 9.0, None))), F.col("rrd_id").cast("int"))))
+    assert {r.rrd_id for r in st.rows_at_largest_discount(stored).collect()} == {2, 3}
 
 
 def test_payout_rules(spark):
@@ -150,4 +177,6 @@ def test_settlement_load_restates_trailing_weeks(spark, data_root, scratch):
                                  as_of=dt.date(2025, 12, 29), weeks=2)
     weeks = {r.date_from for r in stored.select("date_from").distinct().collect()}
     assert weeks <= {dt.date(2025, 12, 15), dt.date(2025, 12, 22)} and weeks
-    assert spark.read.parquet(scratch + "/sum/" + st.SnapshotTable(spark, scratch + "/sum").current_version()).count() >= 0
+    summary = st.SnapshotTable(spark, scratch + "/sum").read()
+    assert {r.date_from for r in summary.collect()} <= weeks
+    assert sum(r.lines for r in summary.collect()) == stored.where("penalty <> 0 or deduction <> 0").count()

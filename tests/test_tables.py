@@ -41,11 +41,12 @@ def digest(folder):
 def test_upsert_inserts_replaces_and_keeps_untouched(spark, scratch):
     t = table(spark, scratch + "/t")
     t.upsert(frame(spark, [(1, "a", D1), (2, "b", D1), (3, "c", D2)]))
-    before = digest(scratch + "/t/date=2025-01-02")
+    untouched = f"{scratch}/t/" + t._current()[1]["date=2025-01-02"]
+    before = digest(untouched)
     t.upsert(frame(spark, [(1, None, D1), (4, "d", D1), (5, "e", D3)]))
     assert rows(t) == sorted([(1, None, D1), (2, "b", D1), (3, "c", D2), (4, "d", D1), (5, "e", D3)], key=repr)
     # the untouched partition is byte-identical
-    assert digest(scratch + "/t/date=2025-01-02") == before
+    assert f"{scratch}/t/" + t._current()[1]["date=2025-01-02"] == untouched and digest(untouched) == before
 
 
 def test_upsert_is_idempotent_and_handles_null_keys(spark, scratch):
@@ -73,33 +74,34 @@ def test_duplicate_keys_fail_without_writing(spark, scratch):
     assert rows(t) == [(1, "a", D1)]
 
 
-def test_rerun_after_stop_mid_swap_gives_clean_result(spark, scratch):
-    clean = table(spark, scratch + "/clean")
-    stopped = table(spark, scratch + "/stopped")
-    first = frame(spark, [(1, "a", D1), (2, "b", D2)])
+def test_reads_during_a_write_and_after_a_stopped_one(spark, scratch, monkeypatch):
+    t = table(spark, scratch + "/t")
+    t.upsert(frame(spark, [(1, "a", D1), (2, "b", D2)]))
+    old, seen = rows(t), []
     second = frame(spark, [(1, "z", D1), (3, "c", D2), (4, "d", D3)])
-    for t in (clean, stopped):
-        t.upsert(first)
-    clean.upsert(second)
-    # Simulate a writer that stopped after committing its staged partitions and
-    # swapping only one of them in.
-    original = stopped._swap_in
-    calls = {"n": 0}
-
-    def swap_one(folder, txn):
-        part = stopped._fs.list_dirs(folder)[0]
-        live = f"{stopped.path}/{part}"
-        stopped._fs.rename(live, f"{stopped.path}/_replaced/{txn}/{part}")
-        calls["n"] += 1
+    commit = t._commit
+
+    def stopped(*_):
+        seen.append(rows(table(spark, scratch + "/t")))  # a reader between writing and publishing
         raise RuntimeError("stopped")
 
-    stopped._swap_in = swap_one
+    monkeypatch.setattr(t, "_commit", stopped)
     with pytest.raises(RuntimeError):
-        stopped.upsert(second)
-    stopped._swap_in = original
-    stopped.upsert(second)
-    assert calls["n"] == 1
-    assert rows(stopped) == rows(clean)
+        t.upsert(second)
+    assert seen == [old] and rows(t) == old
+    monkeypatch.setattr(t, "_commit", commit)
+    t.upsert(second)
+    assert rows(t) == sorted([(1, "z", D1), (2, "b", D2), (3, "c", D2), (4, "d", D3)], key=repr)
+
+
+def test_second_of_two_writers_fails_instead_of_losing_rows(spark, scratch):
+    t = table(spark, scratch + "/t")
+    t.upsert(frame(spark, [(1, "a", D1)]))
+    version, folders = t._current()
+    t.upsert(frame(spark, [(2, "b", D1)]))
+    with pytest.raises(OSError):
+        t._commit(version, folders)
+    assert rows(t) == [(1, "a", D1), (2, "b", D1)]
 
 
 def test_snapshot_versions_keep_previous_readable(spark, scratch):
