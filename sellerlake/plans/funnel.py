@@ -130,14 +130,17 @@ def daily_window(as_of: dt.date, days: int = RESTATE_DAYS) -> tuple[dt.date, dt.
     return as_of - dt.timedelta(days=days), as_of - dt.timedelta(days=1)
 
 
+def ending_between(items: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Items whose period ends from ``start`` to ``end``, by its text, so that the filter reaches the scan."""
+    day = F.col("statistic.selected.period.end")
+    return items.where((day >= F.lit(start.isoformat())) & (day <= F.lit(end.isoformat() + "~")))
+
+
 def daily_batch(items: DataFrame, as_of: dt.date, days: int = RESTATE_DAYS
                 ) -> tuple[DataFrame, DataFrame]:
     """(chosen daily rows of the restated window, rejected rows) for one load at ``as_of``."""
     start, end = daily_window(as_of, days)
-    end_text = F.col("statistic.selected.period.end")
-    rows = (_daily_rows(items).where(_fetched_before(as_of))
-            # text range first so the filter reaches the Parquet scan
-            .where((end_text >= F.lit(start.isoformat())) & (end_text <= F.lit(end.isoformat() + "~"))))
+    rows = ending_between(_daily_rows(items).where(_fetched_before(as_of)), start, end)
     flat = flatten_items(rows).where(F.col("date").between(F.lit(start), F.lit(end)))
     good, bad = split_overlong(flat)
     return choose_daily(good), bad
@@ -263,10 +266,10 @@ def funnel_monthly_rollup(funnel_daily: DataFrame) -> DataFrame:
     return funnel_daily.groupBy("month", "wild", "account").agg(*aggs)
 
 
-def report_funnel_month(spark: SparkSession, items: DataFrame, publish_to: str,
+def report_funnel_month(spark: SparkSession, funnel_daily: DataFrame, publish_to: str,
                         updated_at: dt.datetime | None = None) -> DataFrame:
-    """Publish the monthly rollup of all daily funnel facts, numbered for the report."""
-    rollup = funnel_monthly_rollup(funnel_daily_all(items, ["month", "wild", "account", "avg_price", *REPORT_MEASURES]))
+    """Publish the monthly rollup of the daily funnel table, numbered for the report."""
+    rollup = funnel_monthly_rollup(funnel_daily)
     order = [month_label_order(F.col("month")).asc_nulls_last(), F.col("orders_sum").desc(),
              F.col("account").asc_nulls_last(), F.col("wild").asc_nulls_last()]
     report = stamp(number_rows(rollup, order), updated_at)
@@ -290,11 +293,11 @@ def funnel_ytd(funnel_month: DataFrame, as_of) -> DataFrame:
     return fill_zero(rows.select(YTD_COLUMNS))
 
 
-def report_funnel_ytd(spark: SparkSession, items: DataFrame, publish_to: str, as_of,
+def report_funnel_ytd(spark: SparkSession, funnel_month: DataFrame, publish_to: str, as_of,
                       updated_at: dt.datetime | None = None) -> DataFrame:
-    batch, _ = month_batch(items, as_date(as_of))
+    """Publish this year's snapshots of the monthly funnel table."""
     table = SnapshotTable(spark, publish_to)
-    table.replace(stamp(funnel_ytd(batch, as_of), updated_at))
+    table.replace(stamp(funnel_ytd(funnel_month, as_of), updated_at))
     return table.read()
 
 
@@ -408,13 +411,13 @@ def run_replay_daily_funnel_loads(spark: SparkSession, folder: str) -> DataFrame
 
 
 def run_report_funnel_month(spark: SparkSession, folder: str) -> DataFrame:
-    return report_funnel_month(spark, Tables(spark, folder).funnel_items,
-                               fresh_folder(spark, "report_funnel_month"))
+    daily = funnel_daily_all(Tables(spark, folder).funnel_items, ["month", "wild", "account", "avg_price", *REPORT_MEASURES])
+    return report_funnel_month(spark, daily, fresh_folder(spark, "report_funnel_month"))
 
 
 def run_report_funnel_ytd(spark: SparkSession, folder: str) -> DataFrame:
-    return report_funnel_ytd(spark, Tables(spark, folder).funnel_items,
-                             fresh_folder(spark, "report_funnel_ytd"), YTD_AS_OF)
+    snapshots, _ = month_batch(Tables(spark, folder).funnel_items, YTD_AS_OF)
+    return report_funnel_ytd(spark, snapshots, fresh_folder(spark, "report_funnel_ytd"), YTD_AS_OF)
 
 
 def run_order_revenue(spark: SparkSession, folder: str) -> DataFrame:

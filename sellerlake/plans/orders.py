@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlake.functions import account_key, year_month
-from sellerlake.plans.pnl import latest_orders
+from sellerlake.plans.pnl import latest_orders, tariff_rates
+from sellerlake.session import fresh_folder
 from sellerlake.sources.tables import Tables
 
 
@@ -38,37 +40,52 @@ def buyout_labels(sale_records: DataFrame) -> DataFrame:
     return flags.select("srid", (1 - F.col("_ret")).cast("int").alias("label"))
 
 
-def buyout_propensity(order_lines: DataFrame, sale_records: DataFrame, articles: DataFrame,
-                      cutoff: dt.date, prior_weight: float = 20.0) -> DataFrame:
+#: What the propensity model knows about an order line.
+BUYOUT_FEATURES = ("nm_id", "subject_name", "brand", "rate", "account", "warehouse_name")
+
+
+def _order_features(order_lines: DataFrame, articles: DataFrame, cards: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Each order line's latest version with its product's category, brand and tariff rate (whole percent)."""
+    orders = latest_orders(order_lines, ["nm_id", "account", "warehouse_name", "date"]).drop("last_change_date")
+    rates = tariff_rates(tariffs).groupBy("subject_name").agg(F.round(F.avg("rate")).cast("int").alias("rate"))
+    products = (articles.groupBy("nm_id").agg(F.min("subject_name").alias("subject_name"))
+                .join(cards.groupBy("nm_id").agg(F.min("brand").alias("brand")), "nm_id", "full")
+                .join(rates, "subject_name", "left"))
+    return orders.join(products, "nm_id", "left").withColumn("account", account_key("account"))
+
+
+def buyout_propensity(order_lines: DataFrame, sale_records: DataFrame, articles: DataFrame, cards: DataFrame,
+                      tariffs: DataFrame, cutoff: dt.date, prior_weight: float = 20.0) -> DataFrame:
     """Probability that each order line dated on or after ``cutoff`` is kept by the customer.
 
-    Trained only on order lines before ``cutoff`` with known outcomes: smoothed
-    buyout rates per product, per category, per account and per warehouse, combined
-    by naive-Bayes log-odds on top of the overall rate.  Every rate is one
-    aggregation over the training rows, joined back by key, so the model scales
-    like a group-by.  Scoring reads no sale records of the scored order lines.
+    Trained only on order lines before ``cutoff`` with known outcomes: smoothed buyout
+    rates per value of every feature, combined by naive-Bayes log-odds on top of the
+    overall rate.  One aggregation over the training rows gives all rates; they are stored,
+    so that Spark knows their size when it joins them back.  Scoring reads no sale
+    records of the scored order lines.
     """
-    orders = latest_orders(order_lines, ["nm_id", "account", "warehouse_name", "date"]).drop("last_change_date")
-    subjects = articles.groupBy("nm_id").agg(F.min("subject_name").alias("subject_name"))
-    orders = orders.join(subjects, "nm_id", "left").withColumn("account", account_key("account"))
-    train = (orders.where(F.col("date") < F.lit(cutoff))
-             .join(buyout_labels(sale_records), "srid", "inner"))
-    # The overall training rate: one number.
-    p0 = train.agg(F.avg("label")).first()[0]
-    p0 = 0.5 if p0 is None else min(max(float(p0), 1e-4), 1 - 1e-4)
-    scored = orders.where(F.col("date") >= F.lit(cutoff)).withColumn("p0", F.lit(p0))
-    logit = F.log(F.col("p0") / (1 - F.col("p0")))
-    total = logit
-    for key in ("nm_id", "subject_name", "account", "warehouse_name"):
-        rates = train.groupBy(key).agg(F.sum("label").alias(f"_s_{key}"), F.count(F.lit(1)).alias(f"_n_{key}"))
-        scored = scored.join(rates, key, "left")
-        s = F.coalesce(F.col(f"_s_{key}"), F.lit(0.0))
-        n = F.coalesce(F.col(f"_n_{key}"), F.lit(0.0))
-        p = (s + F.lit(prior_weight) * F.col("p0")) / (n + F.lit(prior_weight))
-        p = F.least(F.greatest(p, F.lit(1e-4)), F.lit(1 - 1e-4))
-        total = total + (F.log(p / (1 - p)) - logit)
-    prob = 1 / (1 + F.exp(-total))
-    return scored.select("srid", F.coalesce(prob, F.col("p0"), F.lit(0.5)).cast("double").alias("probability"))
+    spark = order_lines.sparkSession
+    orders = _order_features(order_lines, articles, cards, tariffs)
+    train = orders.where(F.col("date") < F.lit(cutoff)).join(buyout_labels(sale_records), "srid")
+    values = [F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("value")) for f in BUYOUT_FEATURES]
+    everything = F.struct(F.lit("all").alias("feature"), F.lit("").alias("value"))
+    stored = fresh_folder(spark, "buyout_rates")
+    (train.select("label", F.explode(F.array(everything, *values)).alias("x")).groupBy("x.feature", "x.value")
+     .agg(F.sum("label").alias("kept"), F.count("*").alias("n")).write.parquet(stored))
+    rates = spark.read.parquet(stored)
+
+    overall = rates.where("feature = 'all'").first()  # one number; absent without training rows
+    p0 = min(max(overall.kept / overall.n, 1e-4), 1 - 1e-4) if overall else 0.5
+    base = math.log(p0 / (1 - p0))
+    p = (F.col("kept") + prior_weight * p0) / (F.col("n") + prior_weight)
+    p = F.least(F.greatest(p, F.lit(1e-4)), F.lit(1 - 1e-4))
+    scored, total = orders.where(F.col("date") >= F.lit(cutoff)), F.lit(base)
+    for feature in BUYOUT_FEATURES:
+        own = rates.where(F.col("feature") == feature).select(
+            F.col("value").alias(f"_{feature}"), (F.log(p / (1 - p)) - base).alias(f"_odds_{feature}"))
+        scored = scored.join(own, F.col(feature).cast("string") == F.col(f"_{feature}"), "left")
+        total = total + F.coalesce(f"_odds_{feature}", F.lit(0.0))
+    return scored.select("srid", (1 / (1 + F.exp(-total))).alias("probability"))
 
 
 def bought_together(order_lines: DataFrame) -> DataFrame:
@@ -96,7 +113,7 @@ def run_approx_distinct_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_buyout_propensity(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return buyout_propensity(t.order_lines, t.sale_records, t.articles, PROPENSITY_CUTOFF)
+    return buyout_propensity(t.order_lines, t.sale_records, t.articles, t.product_cards, t.tariffs, PROPENSITY_CUTOFF)
 
 
 def run_bought_together(spark: SparkSession, folder: str) -> DataFrame:

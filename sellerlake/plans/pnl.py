@@ -27,7 +27,7 @@ from sellerlake.operators.relational import fill_zero, number_rows, stamp
 from sellerlake.operators.tables import (PartitionedTable, SnapshotTable, check_unique_keys,
                                          publish_append)
 from sellerlake.plans import ads
-from sellerlake.plans.funnel import cost_of_orders, funnel_daily_all, order_revenue
+from sellerlake.plans.funnel import cost_of_orders, ending_between, funnel_daily_all, order_revenue
 from sellerlake.plans.sqltext import exact_mean
 from sellerlake.schemas import PNL_FLAT_SCHEMA, PNL_TARIFF_SCHEMA, TARIFF_SCHEMA
 from sellerlake.session import fresh_folder
@@ -272,11 +272,17 @@ def window_days(as_of, days: int) -> tuple[dt.date, dt.date]:
     return as_of - dt.timedelta(days=days), as_of - dt.timedelta(days=1)
 
 
-def pnl_flat_rate(t: Tables, as_of, days: int = 28, tax=TAX, commission=COMMISSION) -> DataFrame:
-    """Daily P&L per account at flat tax and commission for the ``days`` days before ``as_of``."""
+def pnl_flat_rate(t: Tables, as_of, days: int = 28, tax=TAX, commission=COMMISSION,
+                  funnel_daily: DataFrame | None = None) -> DataFrame:
+    """Daily P&L per account at flat tax and commission for the ``days`` days before ``as_of``.
+
+    Orders come from the stored ``funnel_daily`` if given, else from the landed items of those days."""
     start, end = window_days(as_of, days)
     in_window = F.col("date").between(F.lit(start), F.lit(end))
-    funnel = funnel_daily_all(t.funnel_items).where(in_window)
+    if funnel_daily is None:
+        funnel_daily = funnel_daily_all(ending_between(t.funnel_items, start, end),
+                                        ["account", "date", "wild", "orders_sum", "order_count"])
+    funnel = funnel_daily.where(in_window)
     one_cost = one_cost_per_code(t.cost_prices)
     base = order_revenue(funnel)
     parts = [

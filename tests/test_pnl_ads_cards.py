@@ -132,7 +132,7 @@ def test_approx_distinct_orders_within_bound(spark, data_root):
 def test_buyout_propensity_auc(spark, data_root):
     t = Tables(spark, f"{data_root}/sf0.01")
     cutoff = dt.date(2025, 11, 1)
-    scored = orders.buyout_propensity(t.order_lines, t.sale_records, t.articles, cutoff)
+    scored = orders.buyout_propensity(t.order_lines, t.sale_records, t.articles, t.product_cards, t.tariffs, cutoff)
     rows = scored.join(orders.buyout_labels(t.sale_records), "srid").collect()
     pos = [r.probability for r in rows if r.label == 1]
     neg = [r.probability for r in rows if r.label == 0]

@@ -6,12 +6,14 @@ import os
 
 import pytest
 
-from sellerlake.plans import ads, cards, funnel, orders, pnl, settlements
+from sellerlake.plans import ads, cards, funnel, margins, orders, pnl, settlements
 from sellerlake.streaming import jobs as streams
 from tests.conftest import duck_for
 from tests.helpers import assert_same
 
 CASES = [
+    (margins.run_settled_product_profit, margins.SETTLED_PRODUCT_PROFIT_SQL),
+    (margins.run_tariff_vs_standard_terms, margins.TARIFF_VS_STANDARD_TERMS_SQL),
     (settlements.run_order_outcomes, settlements.ORDER_OUTCOMES_SQL),
     (settlements.run_payout_revisions, settlements.PAYOUT_REVISIONS_SQL),
     (orders.run_bought_together, orders.BOUGHT_TOGETHER_SQL),
