@@ -6,7 +6,9 @@ Each API response is landed as one JSON document with an envelope
 (JSON Lines, splittable, the default) or one page per file
 (``multi_line=True``).  The readers are distributed scans with an explicit
 schema (no inference pass), partition discovery for the account and request
-parameters, and ``posexplode`` for an item's position in its page.
+parameters, and ``posexplode`` for an item's position in its page.  Settlement
+lines, unified campaign listings and campaign statistics may also be landed as the
+plain arrays that the API sends.
 
 Typed leaf fields are read as the API sends them.  A page that is blank,
 not JSON, or an error document yields no rows: with ``PERMISSIVE`` mode such
@@ -66,6 +68,26 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
             .option("basePath", path).json(path))
 
 
+def _read_lists(spark: SparkSession, path: str, schema: T.StructType, items: str) -> DataFrame:
+    """Pages of endpoints that answer with a plain array, landed with an envelope or as they came.
+
+    A plain array becomes the column ``items`` of page 1, fetched when its file was written.
+    """
+    whole = spark.conf.get(MULTI_LINE_CONF, "false").lower() == "true"
+    pages = spark.read.option("wholetext", whole).option("basePath", path).text(path)
+    is_list = F.col("value").rlike(r"^\s*\[")
+    written = F.col("_metadata.file_modification_time").cast("string")
+    parsed = pages.select(
+        *[c for c in pages.columns if c != "value"], F.when(is_list, written).alias("_written"),
+        F.when(is_list, F.from_json("value", schema[items].dataType)).alias("_list"),
+        F.when(~is_list, F.from_json("value", schema)).alias("_page"))
+    plain = {items: F.col("_list"), "fetched_at": F.col("_written"), "page": F.when(F.col("_written").isNotNull(), 1)}
+    fields = [F.coalesce(F.col("_page")[name], plain[name]) if name in plain else F.col("_page")[name]
+              for name in schema.fieldNames()]
+    return parsed.select(*[c for c in parsed.columns if c not in ("_written", "_list", "_page")],
+                         *[field.alias(name) for field, name in zip(fields, schema.fieldNames())])
+
+
 def _fetch_time(c):
     return c.try_cast("timestamp_ntz")
 
@@ -96,16 +118,11 @@ def scan_settlement_pages(spark: SparkSession, path: str, line_schema: T.StructT
     Error pages yield one row carrying the error text and NULL fields, so
     failed fetches stay visible; blank and malformed pages yield nothing.
     """
-    pages = _read(spark, path, settlement_page_schema(line_schema))
-    ok = pages.where(F.col("errors").isNull())
-    lines = ok.select("account", _fetch_time(F.col("fetched_at")).alias("fetched_at"),
-                      F.col("page").alias("page_no"), F.col("errors"),
-                      F.posexplode("lines").alias("line_pos", "line"))
-    lines = lines.select("account", "fetched_at", "page_no", "line_pos", "errors", "line.*")
-    failed = pages.where(F.col("errors").isNotNull()).select(
-        "account", _fetch_time(F.col("fetched_at")).alias("fetched_at"), F.col("page").alias("page_no"),
-        F.lit(0).alias("line_pos"), "errors")
-    return lines.unionByName(failed, allowMissingColumns=True)
+    pages = _read_lists(spark, path, settlement_page_schema(line_schema), "lines")
+    no_line = F.array(F.lit(None).cast(line_schema))
+    lines = pages.select("account", _fetch_time(F.col("fetched_at")).alias("fetched_at"), F.col("page").alias("page_no"), "errors",
+                         F.posexplode(F.when(F.col("errors").isNotNull(), no_line).otherwise(F.col("lines"))).alias("line_pos", "line"))
+    return lines.select("account", "fetched_at", "page_no", "line_pos", "errors", "line.*")
 
 
 CARD_TYPE = _schema(
@@ -159,7 +176,7 @@ def scan_campaigns(spark: SparkSession, unified_path: str, manual_path: str) ->
     Unified-bid listings are requested per status and type, so those land as
     ``status=``/``type=`` folders; manual-bid listings carry them per campaign.
     """
-    unified = _read(spark, unified_path, UNIFIED_PAGE_SCHEMA)
+    unified = _read_lists(spark, unified_path, UNIFIED_PAGE_SCHEMA, "adverts")
     u = unified.select("account", F.col("status").cast("int").alias("status"),
                        F.col("type").cast("int").alias("type"),
                        _fetch_time(F.col("fetched_at")).alias("fetched_at"), F.explode("adverts").alias("a"))
@@ -186,7 +203,7 @@ STATS_PAGE_SCHEMA = T.StructType([
 def scan_campaign_stats(spark: SparkSession, path: str) -> DataFrame:
     """Statistics rows from pages landed per account, one page per requested day (the
     envelope's ``date``); a null or empty page (no statistics that day) adds nothing."""
-    pages = _read(spark, path, STATS_PAGE_SCHEMA)
+    pages = _read_lists(spark, path, STATS_PAGE_SCHEMA, "stats")
     rows = pages.select("account", F.col("date").try_cast("date").alias("requested"),
                         _fetch_time(F.col("fetched_at")).alias("fetched_at"), F.explode("stats").alias("s"))
     return rows.select(F.col("s.advertId").alias("advert_id"), "account",
