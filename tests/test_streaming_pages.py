@@ -60,7 +60,24 @@ def test_order_stream_matches_batch(spark, data_root, scratch):
     got = jobs.stream_order_counts(spark, f"{folder}/order_lines.parquet", scratch + "/c", scratch + "/l")
     con = duck_for(folder)
     want = con.execute(jobs.STREAM_ORDER_COUNTS_SQL).fetchall()
-    assert len(got.collect()) == len(want)
+    assert {tuple(r) for r in got.collect()} == set(want)
+
+
+def test_late_order_versions_replace_only_older_ones(spark, scratch):
+    # made-up orders: (order line, day of change, cancelled, price), one list per landed file
+    landed = [[("a", 5, False, 10), ("b", 1, False, 20)], [("a", 3, True, 11), ("b", 2, True, 21), ("c", 1, None, None)]]
+    day, source, log = dt.date(2025, 12, 1), scratch + "/orders", scratch + "/log"
+    counts = []
+    for rows in landed:
+        (spark.createDataFrame([("Кедр", srid, day, dt.datetime(2025, 12, n), cancel, price) for srid, n, cancel, price in rows],
+                               "account string, srid string, date date, last_change_date timestamp, is_cancel boolean, price_with_disc int")
+         .coalesce(1).write.mode("append").parquet(source))
+        # the second run resumes from the checkpoint and reads the new file only
+        counts.append([tuple(r) for r in jobs.stream_order_counts(spark, source, scratch + "/ckpt", log).collect()])
+    assert counts == [[("КЕДР", day, 2, 0, 30)], [("КЕДР", day, 3, 1, 31)]]
+    jobs.compact(spark, log, jobs.ORDER_KEY, scratch + "/compacted", jobs.ORDER_VERSION)
+    folded = jobs.current(spark, log, jobs.ORDER_KEY, scratch + "/compacted", jobs.ORDER_VERSION)
+    assert [tuple(r) for r in jobs.order_counts(folded).collect()] == counts[-1]
 
 
 def test_funnel_pages_round_trip(spark, scratch):
