@@ -27,7 +27,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 #: Runs are maximal, so asking for 16 at once finds the same ones as filtering all runs.
 HEX = re.compile(r"[0-9a-f]{16,}")
 CONTEXT = re.compile(r"""(?ai)\b(?:pass(?:word|wd|phrase)?|pwd|secret|credentials?|login|pin|auth(?:orization)?|bearer|private[_ ]key)\b"""
-                     r"""["']?\s{0,3}(?:[:=]|\bis\b|\bbearer\b|\s)\s{0,3}["']?([^\s"'<>,;]{8,128})""")
+                     r"""["']?\s{0,3}(?:[:=]|\bis\b|\bbearer\b|\s)\s{0,3}["']?([^\s"'<>,;]{8,}+)""")
 KINDS = ("assign", "access", "hex", "guess")
 
 #: log10 of the guesses from which a credential value counts as a secret.
@@ -58,23 +58,32 @@ def _part_cost(part: str) -> float | None:
     return min(costs, default=None)
 
 
-def guess_cost(value: str) -> float:
-    """log10 of the guesses that the cheapest segmentation of ``value`` takes."""
+def guess_cost(value: str, enough: float = math.inf) -> float:
+    """log10 of the guesses that the cheapest segmentation of ``value`` takes.
+
+    Stops with a lower bound once that reaches ``enough``, so long values take no longer."""
     kinds = ((r"[a-z]", 26), (r"[A-Z]", 26), (r"[0-9]", 10), (r"[^a-zA-Z0-9]", 33))
     single = math.log10(max(10, sum(n for pattern, n in kinds if re.search(pattern, value))))
-    best = [0.0]
+    best, run = [0.0], 0
     for end in range(1, len(value) + 1):
+        if value[end - 1] != value[run]:
+            run = end - 1
         cost = best[end - 1] + single
         for start in range(max(0, end - LONGEST_PART), end - 2):
             if (part := _part_cost(value[start:end])) is not None:
                 cost = min(cost, best[start] + part)
+        if end - run > LONGEST_PART:  # a repeated sign is one part, however long
+            cost = min(cost, best[run] + math.log10((end - run) * 36))
         best.append(cost)
+        # Every longer segmentation passes through one of these places.
+        if (least := min(best[run], *best[-LONGEST_PART:])) >= enough:
+            return least
     return best[-1]
 
 
 def find_secrets(text: str | None, min_guesses: float = MIN_GUESSES) -> list[tuple[int, int, int]]:
     """Spans (start, place of the kind in KINDS, end), sorted.  A value in a credential context adds
-    a span only where no pattern found one."""
+    a span unless a pattern found all of it; where one found a part, the whole value is secret."""
     if not text:
         return []
     spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 12]
@@ -84,9 +93,11 @@ def find_secrets(text: str | None, min_guesses: float = MIN_GUESSES) -> list[tup
     for m in CONTEXT.finditer(text):
         start, value = m.start(1), m[1].rstrip(".!?)")
         end = start + len(value)
+        if any(a <= start and end <= b for a, _, b in taken):
+            continue
         mixed = sum(bool(re.search(kind, value)) for kind in ("[a-z]", "[A-Z]", "[0-9]", "[^a-zA-Z0-9]"))
-        if (mixed >= 2 and re.search("[0-9]", value) and all(end <= a or start >= b for a, _, b in taken)
-                and guess_cost(value) >= min_guesses):
+        if (any(a < end and start < b for a, _, b in taken)
+                or mixed >= 2 and re.search("[0-9]", value) and guess_cost(value, min_guesses) >= min_guesses):
             spans.append((start, 3, end))
     return sorted(spans)
 
