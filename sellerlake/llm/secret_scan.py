@@ -1,9 +1,9 @@
 """Finds secrets in documents, and estimates how hard credential values are to guess.
 
 Three fixed patterns find key assignments, access keys and long hexadecimal runs.  Values
-that stand where a credential is expected ("the pin is ...", "login: ...", "Bearer ...") are
+that stand where a credential is expected ("the pin is ...", "DB_PASSWORD=...", "Bearer ...") are
 weighed by the cheapest way to guess them: dynamic programming splits the value into common
-words, dates, repeats, keyboard walks and brute-force stretches so that the product of the
+or natural words, dates, repeats, keyboard walks and brute-force stretches so that the product of the
 guesses is least.  Values beyond ``MIN_GUESSES`` are secrets too; prose and placeholders are not.
 
 A null text counts as empty and has no spans.  Spans are in code points, the end exclusive.
@@ -12,6 +12,7 @@ Repeated rows are scanned like any others.
 
 from __future__ import annotations
 
+import bisect
 import math
 import re
 from collections.abc import Iterator
@@ -26,8 +27,15 @@ ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 #: Runs are maximal, so asking for 16 at once finds the same ones as filtering all runs.
 HEX = re.compile(r"[0-9a-f]{16,}")
-CONTEXT = re.compile(r"""(?ai)\b(?:pass(?:word|wd|phrase)?|pwd|secret|credentials?|login|pin|auth(?:orization)?|bearer|private[_ ]key)\b"""
-                     r"""["']?\s{0,3}(?:[:=]|\bis\b|\bbearer\b|\s)\s{0,3}["']?([^\s"'<>,;]{8,}+)""")
+#: Words that announce a credential, also inside identifiers such as DB_PASSWORD or accessToken.
+CONTEXT = re.compile(r"""(?ai)(?:pass(?:word|wd|phrase)|secret|token|credential|(?:api|access|private)[_\x20-]?key
+                     |(?<![a-z0-9])(?:pass|pwd|login|pin|auth(?:orization)?|bearer))s?(?-i:(?![a-z]))[\w-]*+""", re.X)
+#: What may stand between such a word and its value.
+LINK = re.compile(r"""(?ai)["')\]]{0,2}(?:\s*+(?:[:=]+>?|(?:is|are|was)\b)\s*+|\s{1,3}|>)(?:(?:bearer|basic|digest|token)\s++)?""")
+#: A value in quotes, or one that ends at a blank, at a mark that no word follows, at the next setting or at a tag.
+VALUE = re.compile(r"""(?a)(["'])((?:(?!\1)\S){8,}+)\1|["']?((?:[^\s"'<>,;]|[,;"'>](?=\w)(?![\w.-]++["']?[=:])|<(?!/|!|[A-Za-z][\w-]*+[\s/>]))++)""")
+#: Names joined as in code, addresses and paths; without digits and odd words they point to a value and are none.
+REFERENCE = re.compile(r"[^\W\d]\)?(?:[./:@(\[{$]|->)+[^\W\d]")
 KINDS = ("assign", "access", "hex", "guess")
 
 #: log10 of the guesses from which a credential value counts as a secret.
@@ -42,6 +50,19 @@ WALKS = tuple(row + "\n" + row[::-1] for row in KEYBOARD)
 DATE = re.compile(r"(?:(?:19|20)\d\d([-/.]?)(?:0?[1-9]|1[0-2])\1(?:0?[1-9]|[12]\d|3[01])"
                   r"|(?:0?[1-9]|[12]\d|3[01])([-/.]?)(?:0?[1-9]|1[0-2])\2(?:19|20)\d\d|(?:19|20)\d\d)\Z")
 LONGEST_PART = 16
+#: The letters that often follow a, b, c ... in European languages.
+FOLLOWING = dict(zip("abcdefghijklmnopqrstuvwxyz", """bcdfghiklmnprstuvwxyz abeilorsuy acehiklorstuy adegilmorsuvy abcdefghiklmnopqrstuvwxyz aefilortu aeghilnorsu aeilmortuy abcdefgklmnoprstvxz
+aeou aeilnosu adefgiklmostuvy abeimopsuy acdefghiklnostuvy abcdefghiklmnoprstuvwxy aehiloprstu u abcdefgiklmnoprstuvwy
+acehiklmnopqstuwy acehilmorstuwy abcdefgilmnprst aeio aehinors ceipt aceilmnops aei""".split()))
+#: A natural word's place in a large dictionary.
+DICTIONARY = 20_000
+
+
+def is_natural(word: str) -> bool:
+    """Whether letters follow each other as in a word; one pair in six letters may be rare."""
+    low = word.lower()
+    rare = sum(a in FOLLOWING and b.isascii() and b not in FOLLOWING[a] for a, b in zip(low, low[1:]))
+    return word.isalpha() and rare <= len(word) // 6
 
 
 def _part_cost(part: str) -> float | None:
@@ -55,6 +76,8 @@ def _part_cost(part: str) -> float | None:
         costs.append(math.log10(len(part) * 40))
     if len(part) >= 4 and DATE.match(part):
         costs.append(math.log10(366 * 120))
+    if len(part) >= 4 and is_natural(part):
+        costs.append(math.log10(DICTIONARY) + (0.0 if part[1:].islower() or part.isupper() else 0.5))
     return min(costs, default=None)
 
 
@@ -81,6 +104,24 @@ def guess_cost(value: str, enough: float = math.inf) -> float:
     return best[-1]
 
 
+def is_reference(value: str) -> bool:
+    """Whether the value is a name, call, address or path: two thirds of its letters in natural words, no digit."""
+    words = re.findall(r"[^\W\d_]+", value)
+    return (REFERENCE.search(value) is not None and not re.search("[0-9]", value)
+            and 3 * sum(len(word) for word in words if len(word) >= 4 and is_natural(word)) >= 2 * sum(map(len, words)))
+
+
+def merged(spans: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """The stretches (start, end) that the spans cover together, sorted."""
+    stretches: list[tuple[int, int]] = []
+    for start, _, end in sorted(spans):
+        if stretches and start <= stretches[-1][1]:
+            start, last = stretches.pop()
+            end = max(end, last)
+        stretches.append((start, end))
+    return stretches
+
+
 def find_secrets(text: str | None, min_guesses: float = MIN_GUESSES) -> list[tuple[int, int, int]]:
     """Spans (start, place of the kind in KINDS, end), sorted.  A value in a credential context adds
     a span unless a pattern found all of it; where one found a part, the whole value is secret."""
@@ -89,16 +130,23 @@ def find_secrets(text: str | None, min_guesses: float = MIN_GUESSES) -> list[tup
     spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 12]
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 18]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    taken = list(spans)
+    taken, done = merged(spans), 0
     for m in CONTEXT.finditer(text):
-        start, value = m.start(1), m[1].rstrip(".!?)")
-        end = start + len(value)
-        if any(a <= start and end <= b for a, _, b in taken):
+        if m.start() < done or not (link := LINK.match(text, m.end())) or not (found := VALUE.match(text, link.end())):
             continue
-        mixed = sum(bool(re.search(kind, value)) for kind in ("[a-z]", "[A-Z]", "[0-9]", "[^a-zA-Z0-9]"))
-        if (any(a < end and start < b for a, _, b in taken)
-                or mixed >= 2 and re.search("[0-9]", value) and guess_cost(value, min_guesses) >= min_guesses):
-            spans.append((start, 3, end))
+        start, value = found.start(found.lastindex), found[found.lastindex]
+        if found.lastindex == 3:
+            value = value.rstrip(".!?)")
+        end = start + len(value)
+        at = bisect.bisect_right(taken, start, key=lambda span: span[1])  # the first span that ends later
+        if at < len(taken) and taken[at][0] < end:
+            done = end
+            if start < taken[at][0] or taken[at][1] < end:
+                spans.append((start, 3, end))
+        elif len(value) >= 8 and guess_cost(value, min_guesses) >= min_guesses:
+            done = end
+            if not is_reference(value):
+                spans.append((start, 3, end))
     return sorted(spans)
 
 
