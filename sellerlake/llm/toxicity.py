@@ -3,9 +3,9 @@
 Training compares labelled toxic and clean documents word by word.  A word joins the lexicon
 when it marks toxic documents and does so in many contexts (different preceding words), so a
 passage that copies of one toxic document share adds nothing.  A Levenshtein automaton
-intersected with the lexicon's trie then recognises every word within one edit of a term,
-unless clean documents use such a neighbour of the term: that term must be spelled exactly.  The window around each hit tells quotation
-("he called me an ...") from abuse.  A logistic curve fitted on other training
+intersected with the lexicon's trie then recognises every word within one edit of a term, also
+with a digit or sign inside; only neighbours that clean documents use as words of their own are
+no misspellings.  The window around each hit tells quotation ("he called me an ...") from abuse.  A logistic curve fitted on other training
 documents turns the evidence into a probability.
 
 At most ``SAMPLE`` labelled documents (chosen by hash, about that many) are learned from; every
@@ -39,6 +39,8 @@ FUZZY_LENGTH = 5
 #: What a misspelled hit and a quoted hit count against a plain one.
 MISSPELLED, QUOTED = 0.8, 0.3
 WORD = re.compile(r"[^\W\d_]+")
+#: Two runs of letters with one digit or sign between them; more signs would be more than one edit.
+JOINED = re.compile(r"(?<![^\W\d_])(?=([^\W\d_]++(?:[^\w\s]|[\d_])[^\W\d_]++))")
 WINDOW = 60
 QUOTES = "\"“”„«»"
 #: Words that introduce someone else's speech.
@@ -46,17 +48,22 @@ REPORTING = {"said", "says", "called", "calls", "wrote", "writes", "quote", "quo
              "reported", "says", "dit", "sagte", "dijo"}
 
 
+def words_in(text: str) -> set[str]:
+    """The words of a text, and those with a digit or sign inside."""
+    return {*WORD.findall(text), *JOINED.findall(text)}
+
+
 @dataclass
 class FuzzyLexicon:
-    """The intersection of a one-edit Levenshtein automaton with a trie of terms; ``strict`` terms
-    allow no edit.
+    """The intersection of a one-edit Levenshtein automaton with a trie of terms; ``clean`` words
+    are no misspellings of a term.
 
     A state is the set of (trie node, edits so far) reachable by the letters read; states and
     their transitions are built when first needed, so most words end after a few lookups.
     """
 
     terms: list[str]
-    strict: frozenset[str] = frozenset()
+    clean: frozenset[str] = frozenset()
     nodes: list[dict[str, int]] = field(default_factory=lambda: [{}])
     ends: dict[int, str] = field(default_factory=dict)
 
@@ -105,7 +112,7 @@ class FuzzyLexicon:
                 return None
             state = after
         found = sorted((edits, self.ends[node]) for node, edits in state if node in self.ends
-                       and (edits == 0 or len(self.ends[node]) >= FUZZY_LENGTH and self.ends[node] not in self.strict))
+                       and (edits == 0 or len(self.ends[node]) >= FUZZY_LENGTH and word not in self.clean))
         return (found[0][1], found[0][0]) if found else None
 
 
@@ -121,16 +128,16 @@ class ToxicityModel:
     """Weights of the lexicon's terms, and the logistic curve from evidence to probability."""
 
     weights: dict[str, float]
-    strict: frozenset[str] = frozenset()
+    clean: frozenset[str] = frozenset()
     slope: float = 1.0
     bias: float = -3.0
 
     def __post_init__(self) -> None:
-        self.lexicon = FuzzyLexicon(list(self.weights), self.strict)
+        self.lexicon = FuzzyLexicon(list(self.weights), self.clean)
 
     def evidence(self, text: str | None) -> float:
         folded, best = (text or "").lower(), {}
-        for word in set(WORD.findall(folded)):
+        for word in words_in(folded):
             if hit := self.lexicon.match(word):
                 value = self.weights[hit[0]] * (MISSPELLED if hit[1] else 1.0)
                 places = re.finditer(rf"(?<![^\W\d_]){re.escape(word)}(?![^\W\d_])", folded)
@@ -141,11 +148,11 @@ class ToxicityModel:
 
 
 def evidence_of(model: ToxicityModel, text: Column) -> Column:
-    weights, strict = model.weights, model.strict
+    weights, clean = model.weights, model.clean
 
     @F.arrow_udf("double")
     def weigh(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = ToxicityModel(weights, strict)
+        own = ToxicityModel(weights, clean)
         for batch in batches:
             yield pa.array([own.evidence(text.as_py()) for text in batch], pa.float64())
 
@@ -210,15 +217,18 @@ def _choose_terms(texts: DataFrame, contexts: DataFrame, sizes: dict[int, int])
     weights = {r.word: r.weight for r in chosen}
     terms = list(weights)
 
-    @F.arrow_udf("string")
-    def neighbour(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("array<string>")
+    def neighbours(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         lexicon = FuzzyLexicon(terms)
         for batch in batches:
-            hits = [lexicon.match(word.as_py()) for word in batch]
-            yield pa.array([hit[0] if hit and hit[1] else None for hit in hits], pa.string())
-
-    strict = contexts.where("good >= 2").select(neighbour("word").alias("term")).where("term is not null").distinct()
-    return ToxicityModel(weights, frozenset(r.term for r in strict.collect()))
+            yield pa.array([[word for word in words_in(text.as_py() or "") if (hit := lexicon.match(word)) and hit[1]]
+                            for text in batch], pa.list_(pa.string()))
+
+    # A neighbour is a clean word when two clean documents have it and it does not mark toxic ones as terms do.
+    clean = (texts.where(~F.col("for_curve")).select("toxic", F.explode(neighbours("text")).alias("word")).groupBy("word")
+             .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+             .where((F.col("good") >= 2) & (F.col("bad") / sizes[1] < math.exp(MIN_LOG_ODDS) * F.col("good") / sizes[0])))
+    return ToxicityModel(weights, frozenset(r.word for r in clean.collect()))
 
 
 def _with_curve(model: ToxicityModel, texts: DataFrame) -> ToxicityModel:
