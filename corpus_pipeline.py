@@ -43,12 +43,13 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Thin out over-represented domains until the token shares meet the targets.  Rates are scaled so
-    that the most wanted documents all stay."""
+    """Thin out domains that are over-represented beside the high-quality one, which stays whole.  Documents
+    wanted more often than once stay once, so a domain too scarce for its target keeps all it has."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     rated = mixing.document_rates(docs, mixing.quality_domains(labels), mixing.TARGETS)
-    most = rated.agg(F.max("rate")).first()[0] or 1.0
-    left_out = rated.where(unit_hash("doc_id") >= F.col("rate") / most).select("doc_id").distinct()
+    high = F.col("p")[list(mixing.TARGETS).index("high")]
+    surest, most = rated.agg(F.max_by("rate", F.when(high >= 0.5, high)), F.max("rate")).first()
+    left_out = rated.where(unit_hash("doc_id") >= F.col("rate") / (surest or most or 1.0)).select("doc_id").distinct()
     return docs.join(left_out, "doc_id", "left_anti").select(docs.columns)
 
 

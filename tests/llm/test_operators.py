@@ -83,6 +83,14 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, odd, tmp_path):
         assert stage(spark, odd.limit(0), str(tmp_path)).collect() == []
 
 
+def test_clean_documents_stay_where_toxic_ones_are_scarce(spark, tmp_path):
+    # The texts are made up for the test; 1 in 200 is toxic, less than the target.
+    texts = ["awful rotten words here" if i % 200 == 0 else "fine pleasant words here" for i in range(4000)]
+    docs = spark.createDataFrame([(i, text, "en", "a", 1, 0.5, "r", 7) for i, text in enumerate(texts)], SCHEMA)
+    spark.createDataFrame([(i, 1, int(i % 200 == 0)) for i in range(4000)], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.mix_to_targets(spark, docs, str(tmp_path)).count() == 4000
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 150)] + [(7, 7), (60, 61), (61, 60)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
