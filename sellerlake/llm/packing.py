@@ -10,12 +10,13 @@ are then looked up by every piece in parallel.  The result is the packing that a
 one-by-one best-fit decreasing of the whole corpus gives.
 
 A null text counts as empty; an empty document is its end token alone.  Repeated rows
-are packed as often as they occur.  Special-token strings inside a text are ordinary text.
+are packed as often as they occur.  A special token's string inside a text becomes that token.
 """
 
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -37,12 +38,15 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 @lru_cache(maxsize=2)
 def encoder(path: str):
-    """The tokenizer of a rank file (one per Python worker)."""
+    """The tokenizer of a rank file (one per Python worker).  The JSON file of the same name beside it
+    lists the special tokens."""
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as whole:
+        special = {token["content"]: token["id"] for token in json.load(whole)["added_tokens"]}
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 class RoomTree:
@@ -118,7 +122,7 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY,
         for batch in texts:
             sizes, sums = [], []
             for text in batch:
-                ids = np.array([*tokenizer.encode_ordinary(text.as_py() or ""), end_token], "<u4")
+                ids = np.array([*tokenizer.encode(text.as_py() or "", allowed_special="all"), end_token], "<u4")
                 head = len(ids) % capacity or capacity
                 cuts = [0, *range(head, len(ids) + 1, capacity)]
                 sizes.append(len(ids))

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import os
 import re
+import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +73,16 @@ def test_packing_round_trip(spark, odd):
     assert packing.pack(odd.limit(0), vocabulary()).collect() == []
 
 
+def test_special_tokens_in_a_text_are_single_ids(spark):
+    tokenizers = pytest.importorskip("tokenizers")
+    whole = tokenizers.Tokenizer.from_file(vocabulary().replace(".tiktoken", ".json"))
+    text = "one text <|endoftext|>\n another<|endoftext|><|endoftext|> <|endof"  # made up for the test
+    ids = whole.encode(text, add_special_tokens=False).ids
+    assert ids.count(50256) == 3
+    row, = packing.pack(spark.createDataFrame([(1, text)], "doc_id long, text string"), vocabulary()).collect()
+    assert (row.length, row.ids_crc32) == (len(ids) + 1, zlib.crc32(np.array([*ids, packing.END_TOKEN], "<u4").tobytes()))
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, odd, tmp_path):
     spark.createDataFrame([(1, 1, 0)], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
     docs = odd
