@@ -1,13 +1,13 @@
 """Phrase collocations, counted with HAT-tries.
 
-Texts are cut at punctuation into pieces.  Every task enters the windows of words that start at each
-place of its pieces into a trie: a shallow trie over word ids whose leaves are hash containers of the words that
-follow.  A container that grows too large bursts into one container per next word.  When the trie holds too many
-entries, its largest subtrees are spilled whole as runs, sorted by phrase, with a count for every prefix;
-Spark brings the runs of one prefix together and adds them up.
+Texts are cut at punctuation into pieces.  Every task enters the phrases of its pieces into a trie: a
+shallow trie over words whose leaves are hash containers.  Where a container grows too large, words with many
+entries burst out of it into nodes of their own.  When the tries hold too many entries, the largest subtrees are
+spilled whole as runs sorted by phrase.  Spark brings equal phrases of all runs together and adds them up; partitions
+go by the whole phrase, so a common first word burdens none.
 
 Counting takes two passes.  The first counts words and pairs.  A phrase can't be frequent unless all its pairs are,
-so the second pass enters only windows whose pairs may be.  It knows the frequent pairs from a bitmap of fixed
+so the second pass enters only phrases whose pairs may be.  It knows the frequent pairs from a bitmap of fixed
 size; where two share a bit, rare phrases are counted in vain, but no count changes.
 
 A null text has no words; a null language is ``und``.  Repeated rows count as often as they occur.
@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,8 @@ from sellerlake.llm.shared import documents, saved
 
 LONGEST, MIN_COUNT, LISTED = 5, 100, 2000
 UNKNOWN = "und"
-#: Entries of a container that bursts, and of a trie that spills.
-BURST, ENTRIES = 4096, 600_000
+#: New entries after which a container bursts, and entries of all tries of a task before they spill.
+BURST, ENTRIES = 200_000, 800_000
 #: Bits of the bitmap of frequent phrases (16 MB).
 BITS = 1 << 27
 #: A-Z become lower case, and all signs that end a piece become line ends.
@@ -41,174 +42,153 @@ def pieces_of(text: bytes | None) -> Iterator[list[bytes]]:
     return filter(None, map(bytes.split, (text or b"").translate(FOLDED).split(b"\n")))
 
 
-class Node(dict):
-    """A trie node: the branch of each next word."""
-
-
 class PhraseTrie:
-    """Counts sequences of word ids.  A branch is a node, or a container that maps what follows to its count."""
+    """Counts phrases.  New phrases enter a node's shared hash container; when that has grown by ``burst`` entries,
+    words with many entries burst out of it into nodes of their own, and rare ones stay together."""
 
     def __init__(self, burst: int = BURST):
-        self.root, self.burst, self.entries = Node(), burst, 0
-
-    def add(self, path: tuple[int, ...], times: int = 1) -> None:
-        node, at = self.root, 0
-        while True:
-            branch = node.get(path[at:at + 1])
-            at += 1
-            if branch is None:
-                branch = node[path[at - 1:at]] = {}
-            if type(branch) is not Node:
-                break
-            node = branch
-        rest = path[at:]
-        count = branch.get(rest)
-        if count is not None:
-            branch[rest] = count + times
-            return
-        branch[rest] = times
-        self.entries += 1
-        if len(branch) > self.burst and at < len(path):
-            node[path[at - 1:at]] = self._burst(branch)
-
-    def _burst(self, container: dict) -> Node:
-        node = Node()
-        for rest, count in container.items():
-            node.setdefault(rest[:1], {})[rest[1:]] = count
-        return node
-
-    def take_largest(self, least: int) -> Iterator[tuple[tuple[int, ...], int]]:
-        """Remove the largest subtrees, ``least`` entries or more together, and return their paths and counts."""
-        sizes = sorted(((_size(branch), word) for word, branch in self.root.items()), reverse=True)
-        for size, word in sizes:
+        self.shared: Counter = Counter()
+        self.own: dict[bytes, PhraseTrie] = {}
+        self.burst = self.limit = burst
+
+    def add(self, phrases: Iterable[bytes]) -> None:
+        self.shared.update(phrases)
+        if len(self.shared) > self.limit:
+            self.burst_out()
+
+    def burst_out(self) -> None:
+        firsts = [phrase.partition(b" ")[0] for phrase in self.shared]
+        for word, n in Counter(firsts).items():
+            if n * 32 > self.burst and word and word not in self.own:
+                self.own[word] = PhraseTrie(self.burst)
+        kept = Counter()
+        for word, (phrase, times) in zip(firsts, self.shared.items()):
+            if (node := self.own.get(word)) is None:
+                kept[phrase] = times
+            else:
+                node.shared[phrase[len(word) + 1:]] += times
+        self.shared, self.limit = kept, len(kept) + self.burst
+        for node in self.own.values():
+            if len(node.shared) > node.limit:
+                node.burst_out()
+
+    def entries(self) -> int:
+        return len(self.shared) + sum(node.entries() for node in self.own.values())
+
+    def counts(self) -> dict[bytes, int]:
+        """All phrases below this node."""
+        found = self.shared.copy()
+        for word, node in self.own.items():
+            for rest, times in node.counts().items():
+                found[word + b" " + rest if rest else word] += times
+        return found
+
+    def take_largest(self, least: int) -> dict[bytes, int]:
+        """Remove whole subtrees, the largest first, until they hold ``least`` entries; the container of rare words goes last."""
+        taken = PhraseTrie()
+        for size, word in sorted(((node.entries(), word) for word, node in self.own.items()), reverse=True):
             if least <= 0:
                 break
+            taken.own[word] = self.own.pop(word)
             least -= size
-            self.entries -= size
-            yield from _paths(word, self.root.pop(word))
-
+        if least > 0:
+            taken.shared, self.shared, self.limit = self.shared, Counter(), self.burst
+        return taken.counts()
 
-def _size(branch: dict) -> int:
-    return sum(map(_size, branch.values())) if type(branch) is Node else len(branch)
 
+def sorted_run(counts: dict[bytes, int], lang: str) -> pa.RecordBatch:
+    """Phrases and their counts, sorted by phrase."""
+    phrases = sorted(counts)
+    return pa.record_batch({"lang": pa.array([lang] * len(phrases), pa.string()), "phrase": pa.array(phrases, pa.binary()).cast(pa.string()),
+                            "n": pa.array(map(counts.__getitem__, phrases), pa.int64())})
 
-def _paths(prefix: tuple[int, ...], branch: dict) -> Iterator[tuple[tuple[int, ...], int]]:
-    for rest, value in branch.items():
-        if type(branch) is Node:
-            yield from _paths(prefix + rest, value)
-        else:
-            yield prefix + rest, value
 
+class Frequent(dict):
+    """Tells whether a word or pair of words may be frequent; asks the bitmap once for each."""
 
-def sorted_run(paths: Iterator[tuple[tuple[int, ...], int]], words: list[bytes], lang: str, lengths: range) -> pa.RecordBatch:
-    """The counts of all prefixes with one of ``lengths`` words, sorted by phrase."""
-    counts: Counter = Counter()
-    for path, count in paths:
-        for length in lengths[:len(path) + 1 - lengths[0]]:
-            counts[path[:length]] += count
-    run = sorted((b" ".join([words[i] for i in path]), len(path), count) for path, count in counts.items())
-    phrase, size, count = zip(*run) if run else ((), (), ())
-    return pa.record_batch({"lang": pa.array([lang] * len(run), pa.string()), "phrase": pa.array(phrase, pa.binary()).cast(pa.string()),
-                            "words": pa.array(size, pa.int32()), "n": pa.array(count, pa.int64())})
+    def __init__(self, bits: np.ndarray, lang: str):
+        super().__init__()
+        self.bits, self.prefix = bits, lang.encode() + b"\t"
 
-
-class FrequentPairs:
-    """Tells which neighbouring words may form a frequent pair; asks the bitmap once per word and pair."""
-
-    def __init__(self, bits: np.ndarray, lang: str, words: list[bytes], most: int):
-        self.bits, self.prefix, self.words, self.most = bits, lang.encode() + b"\t", words, most
-        self.known_words: dict[int, bool] = {}
-        self.known_pairs: dict[tuple[int, int], bool] = {}
-
-    def _has(self, phrase: bytes) -> bool:
+    def __missing__(self, words: bytes | tuple[bytes, bytes]) -> bool:
+        phrase = words if isinstance(words, bytes) else b" ".join(words)
         bit = zlib.crc32(self.prefix + phrase) % (8 * len(self.bits))
-        return bool(self.bits[bit >> 3] >> (bit & 7) & 1)
-
-    def may_be(self, ids: list[int]) -> list[bool]:
-        """For every word but the last, whether it may form a frequent pair with the next one."""
-        for i in set(ids) - self.known_words.keys():
-            self.known_words[i] = self._has(self.words[i])
-        frequent, known, found = [self.known_words[i] for i in ids], self.known_pairs, []
-        if len(known) > self.most:
-            known.clear()
-        for pair, both in zip(zip(ids, ids[1:]), map(bool.__and__, frequent, frequent[1:])):
-            if both and (both := known.get(pair)) is None:
-                both = known[pair] = self._has(self.words[pair[0]] + b" " + self.words[pair[1]])
-            found.append(both)
+        self[words] = found = bool(self.bits[bit >> 3] >> (bit & 7) & 1)
         return found
 
-
-def _runs_of(ids: list[int], pairs: FrequentPairs | None) -> Iterator[list[int]]:
-    """The stretches of a piece whose neighbouring words may all form frequent pairs; the whole piece without ``pairs``."""
-    if pairs is None:
-        yield ids
-        return
-    first = 0
-    for at, goes_on in enumerate([*pairs.may_be(ids), False], 1):
-        if not goes_on:
-            if at - first > 2:
-                yield ids[first:at]
-            first = at
+    def runs_of(self, piece: list[bytes]) -> Iterator[list[bytes]]:
+        """The stretches of three words or more whose neighbouring words may all form frequent pairs."""
+        first, frequent = 0, [*map(self.__getitem__, piece), False]
+        for at, word in enumerate(piece, 1):
+            if not (frequent[at - 1] and frequent[at] and self[word, piece[at]]):
+                if at - first > 2:
+                    yield piece[first:at]
+                first = at
+
+
+def count_batches(batches: Iterator[pa.RecordBatch], lengths: range, bits: np.ndarray | None = None,
+                  burst: int = BURST, most: int = ENTRIES) -> Iterator[pa.RecordBatch]:
+    """Sorted runs of the phrases in batches of texts, with at most about ``most`` trie entries at once."""
+    tries: dict[str, PhraseTrie] = {}
+    known: dict[str, Frequent] = {}
+
+    def spill() -> Iterator[pa.RecordBatch]:
+        sizes = {lang: trie.entries() for lang, trie in tries.items()}
+        while sum(sizes.values()) > most:
+            lang = max(sizes, key=sizes.__getitem__)
+            yield sorted_run(tries[lang].take_largest(sizes[lang] // 2 + 1), lang)
+            sizes[lang] = tries[lang].entries()
+
+    entered = 0
+    for batch in batches:
+        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
+            trie = tries.setdefault(lang, PhraseTrie(burst))
+            if bits is not None and (lang not in known or len(known[lang]) > most):
+                known[lang] = Frequent(bits, lang)
+            runs = list(pieces_of(text))
+            if bits is not None:
+                runs = [run for piece in runs for run in known[lang].runs_of(piece)]
+            words = sum(map(len, runs))
+            for length in lengths:
+                if length == 0:
+                    trie.shared[b""] += words
+                else:
+                    trie.add(chain.from_iterable(map(b" ".join, zip(*[run[at:] for at in range(length)])) for run in runs))
+            if (entered := entered + words) > most // 8:
+                entered = 0
+                yield from spill()
+    for lang, trie in tries.items():
+        yield sorted_run(trie.counts(), lang)
 
 
 def _count(texts: DataFrame, lengths: range, frequent: DataFrame | None = None) -> DataFrame:
-    """lang, phrase, words, n: how often the phrases of ``lengths`` words occur.  ``frequent`` has those phrases of
-    one and two words that longer ones may consist of."""
+    """lang, phrase, n: how often the phrases of ``lengths`` words occur; the phrase of no words has the number of all
+    words.  ``frequent`` has those phrases of one and two words that longer ones may consist of."""
     bits, burst, most = None, BURST, ENTRIES
     if frequent is not None:
         bit = F.crc32(F.concat("lang", F.lit("\t"), "phrase")) % BITS
         maps = (frequent.groupBy(F.bitmap_bucket_number(bit + 1).alias("bucket"))
                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit + 1)).alias("bits")))
         whole = np.zeros((BITS >> 15, 4096), np.uint8)  # Spark's bitmaps hold 2 ** 15 bits each, numbered from 1
-        for r in maps.toLocalIterator():
+        for r in maps.collect():
             whole[r.bucket - 1] = np.frombuffer(r.bits, np.uint8)
         bits = texts.sparkSession.sparkContext.broadcast(whole.reshape(-1))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tries: dict[str, tuple[PhraseTrie, dict[bytes, int], list[bytes], FrequentPairs | None]] = {}
-        longest = lengths[-1]
-
-        def spill(lang: str, least: int) -> pa.RecordBatch:
-            trie, ids, words, _ = tries[lang]
-            run = sorted_run(trie.take_largest(least), words, lang, lengths)
-            if not trie.entries:
-                del tries[lang]
-            return run
-
-        for batch in batches:
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
-                if lang not in tries:
-                    words: list[bytes] = []
-                    tries[lang] = PhraseTrie(burst), {}, words, None if bits is None else FrequentPairs(bits.value, lang, words, most)
-                trie, ids, words, pairs = tries[lang]
-                for piece in pieces_of(text):
-                    for word in piece:
-                        if word not in ids:
-                            ids[word] = len(words)
-                            words.append(word)
-                    for run in _runs_of([ids[word] for word in piece], pairs):
-                        path = tuple(run)
-                        for at in range(len(path) + 1 - max(1, lengths[0])):
-                            trie.add(path[at:at + longest])
-                    if trie.entries > most:
-                        yield spill(lang, trie.entries // 2)
-                if len(words) > 4 * most or sum(t[0].entries for t in tries.values()) > 2 * most:
-                    for other in list(tries):
-                        yield spill(other, tries[other][0].entries + 1)
-        for lang in list(tries):
-            yield spill(lang, tries[lang][0].entries + 1)
-
-    return (texts.mapInArrow(count, "lang string, phrase string, words int, n long")
-            .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")))
+        return count_batches(batches, lengths, bits and bits.value, burst, most)
+
+    return (texts.mapInArrow(count, "lang string, phrase string, n long")
+            .groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
 
 
 def frequent_phrases(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_COUNT) -> DataFrame:
     """lang, phrase, words, n of all phrases of up to ``longest`` words that occur ``min_count`` times or more in a
     language; the phrase of no words has the number of all words."""
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
-    short = saved(_count(texts, range(0, 3)).where((F.col("n") >= min_count) | (F.col("words") == 0)))
-    long = _count(texts, range(3, longest + 1), short.where("words > 0")).where(F.col("n") >= min_count)
-    return saved(short.unionByName(long))
+    short = saved(_count(texts, range(0, 3)).where((F.col("n") >= min_count) | (F.col("phrase") == "")))
+    long = _count(texts, range(3, longest + 1), short.where("phrase <> ''")).where(F.col("n") >= min_count)
+    words = F.when(F.col("phrase") == "", F.lit(0)).otherwise(F.size(F.split("phrase", " ")))
+    return saved(short.unionByName(long).select("lang", "phrase", words.alias("words"), "n"))
 
 
 def _joined(words: Column, start: Column | int, length: Column) -> Column:

@@ -36,12 +36,16 @@ def _bucket(words: Column, start: Column, length: int, buckets: int) -> Column:
     return F.when((start >= 0) & (start + length <= F.size(words)), F.crc32(feature) % buckets)
 
 
-def bucket_counts(texts: DataFrame, buckets: int = BUCKETS) -> dict[int, int]:
-    """How many features of all texts fall into each bucket."""
+def line_features(texts: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """The buckets of the features inside lines, each distinct line once, with how often it occurs."""
     lines = texts.select(F.explode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line")).groupBy("line").agg(F.count("*").alias("times"))
-    inside = (lines.select("times", plain_words(F.col("line")).alias("w")).select("times", "w", F.posexplode("w").alias("at", "_"))
-              .select("times", F.explode(F.array(*[_bucket(F.col("w"), F.col("at"), n, buckets) for n in range(1, LONGEST + 1)])).alias("bucket")))
+    features = F.array(*[_bucket(F.col("w"), F.col("at"), n, buckets) for n in range(1, LONGEST + 1)])
+    return (lines.select("times", plain_words(F.col("line")).alias("w")).select("times", "w", F.posexplode("w").alias("at", "_"))
+            .select("times", F.explode(features).alias("bucket")))
 
+
+def crossing_features(texts: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """The buckets of the features that cross line ends."""
     # Where each line begins among the text's words, with the place where the line before began.
     sizes = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: F.size(plain_words(line)))
     begins = F.aggregate(F.filter(sizes, lambda n: n > 0), F.array(F.lit(0)), lambda seen, n: F.concat(seen, F.array(F.element_at(seen, -1) + n)))
@@ -51,8 +55,13 @@ def bucket_counts(texts: DataFrame, buckets: int = BUCKETS) -> dict[int, int]:
     # A feature belongs to the first line end that it crosses.
     crossing = [F.when(F.col("next") - before >= F.col("last"), _bucket(F.col("w"), F.col("next") - before, n, buckets))
                 for n in range(2, LONGEST + 1) for before in range(1, n)]
-    across = ends.select(F.lit(1).alias("times"), F.explode(F.array(*crossing)).alias("bucket"))
-    counts = inside.unionByName(across).where("bucket is not null").groupBy("bucket").agg(F.sum("times").alias("n"))
+    return ends.select(F.lit(1).cast("long").alias("times"), F.explode(F.array(*crossing)).alias("bucket"))
+
+
+def bucket_counts(texts: DataFrame, buckets: int = BUCKETS) -> dict[int, int]:
+    """How many features of all texts fall into each bucket."""
+    counts = (line_features(texts, buckets).unionByName(crossing_features(texts, buckets)).where("bucket is not null")
+              .groupBy("bucket").agg(F.sum("times").alias("n")))
     return {r.bucket: r.n for r in counts.collect()}
 
 

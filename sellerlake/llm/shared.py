@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from sellerlake.session import checkpoint_root
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
-#: A word: ASCII letters and digits, and everything beyond ASCII.
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: What separates words of ASCII letters, digits and characters beyond ASCII.
+SIGNS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -50,7 +50,7 @@ def words_of(text: Column) -> Column:
 
 def plain_words(text: Column) -> Column:
     """The words of ASCII letters, digits and characters beyond ASCII, with A-Z lower-cased; none for a null text."""
-    return F.regexp_extract_all(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), F.lit(PLAIN_WORD), F.lit(0))
+    return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), SIGNS), "")
 
 
 def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

@@ -116,7 +116,7 @@ def plain_collocations(rows, least, listed):
     return rows
 
 
-@pytest.mark.parametrize(("entries", "burst", "bits"), [(600_000, 4096, 1 << 27), (500, 3, 1 << 15)])
+@pytest.mark.parametrize(("entries", "burst", "bits"), [(800_000, 100_000, 1 << 27), (500, 3, 1 << 15)])
 def test_collocations_match_a_plain_count(docs, monkeypatch, entries, burst, bits):
     monkeypatch.setattr(collocation, "ENTRIES", entries)
     monkeypatch.setattr(collocation, "BITS", bits)
@@ -127,14 +127,13 @@ def test_collocations_match_a_plain_count(docs, monkeypatch, entries, burst, bit
 
 
 def test_tries_keep_counts_through_bursts_and_spills():
-    paths = [tuple((i * k) % 7 for k in range(1, 2 + i % 5)) for i in range(500)]
-    trie = collocation.PhraseTrie(burst=2)
-    for path in paths:
-        trie.add(path)
-    got, before = Counter(), trie.entries
-    for path, count in trie.take_largest(before // 2):
-        got[path] += count
-    assert trie.entries == before - len(got) and len(got) >= before // 2
-    for path, count in trie.take_largest(trie.entries + 1):
-        got[path] += count
-    assert got == Counter(paths) and trie.entries == 0
+    phrases = [" ".join(str((i * k) % 7) for k in range(1, 2 + i % 5)).encode() for i in range(500)]
+    trie, got = collocation.PhraseTrie(burst=4), Counter()
+    for first in range(0, 500, 50):
+        trie.add(phrases[first:first + 50])
+    assert trie.own
+    for least in (trie.entries() // 2, trie.entries()):
+        before, taken = trie.entries(), trie.take_largest(least)
+        assert least <= len(taken) == before - trie.entries() or trie.entries() == 0
+        got.update(taken)
+    assert got == Counter(phrases)
