@@ -8,7 +8,8 @@ The model is trained on labelled documents: at most ``SAMPLE`` documents per lan
 (chosen by hash, about that many) are counted; every document is labelled.
 
 A null text, or one without a letter, is ``und`` with score 0.  Equal scores go to the
-language whose name sorts first.  Words in a script that no training language uses are left out.
+language whose name sorts first.  Words in a script that no training language uses are left out; a text
+of such words only gets the language whose trigrams fit best, without spans and with score 0.
 """
 
 from __future__ import annotations
@@ -67,6 +68,11 @@ class Words:
     lengths: np.ndarray
     text: np.ndarray
 
+    def buckets_of(self, text: int) -> np.ndarray:
+        """The trigram buckets of one text."""
+        first, last = np.searchsorted(self.text, [text, text + 1])
+        return self.buckets[self.starts[first]:self.starts[last] if last < len(self.starts) else None]
+
 
 def read_words(texts: list[str]) -> Words:
     folded = [t.lower() for t in texts]
@@ -184,6 +190,9 @@ def language_of(model: LanguageModel | None, text: Column) -> Column:
             for chunk in _chunks(texts) if model else ():
                 words = read_words([texts[i] for i in chunk])
                 known = model.uses[words.scripts].any(1)
+                for row in np.setdiff1d(words.text, words.text[known]).tolist():
+                    fit = model.scores[words.buckets_of(row)].sum(0)
+                    langs[chunk[row]] = model.languages[int(fit.argmax())]
                 if not known.any():
                     continue
                 labels = decode(model.word_scores(words)[known], words.text[known])

@@ -12,12 +12,15 @@ rate is thus a short formula over the errors of earlier steps: an iteration read
 probabilities) once and brings one number per domain to the driver.
 
 A null or empty text has no tokens; it gets the prior probabilities and a rate like any other.
-Domains that no document belongs to cannot be met and are skipped.  Without labels the rate is 1.
+Steps are taken until every domain meets its target.  Where a rate has fallen to zero, further steps are
+weighted by the other documents alone, which keeps them long.  Targets that no nonnegative rates can meet
+are missed by as little as possible, with a warning.  Without labels the rate is 1.
 Repeated rows each get the same rate.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from functools import reduce
 from operator import add
@@ -28,6 +31,8 @@ from pyspark.sql import functions as F
 
 from sellerlake.llm.shared import documents, let, saved, unit_hash
 
+log = logging.getLogger(__name__)
+
 #: Labelled documents to learn from; their ids are broadcast, so this also bounds the broadcast.
 SAMPLE = 20_000
 #: Tokens that tell domains apart best; the classifier looks for these only.
@@ -35,7 +40,10 @@ VOCABULARY = 300
 #: A token must occur in this share and this number of some domain's documents, and so many times as
 #: often as in another domain.
 MIN_SHARE, MIN_DOCUMENTS, MIN_CONTRAST = 0.02, 10, 5.0
-STEPS, TOLERANCE = 20, 1e-3
+#: A target is met within this share of all tokens, and within a hundredth of itself.
+TOLERANCE = 1e-3
+#: Steps after which the rates are written down, so that their formula stays short.
+STEPS = 12
 TARGETS = {"high": 0.93, "low": 0.05, "toxic": 0.02}
 
 
@@ -83,16 +91,16 @@ def _classifier(docs: DataFrame, labelled: DataFrame, domains: list[str], sample
     return let(F.array_intersect(tokens_of(F.col("text")), vocabulary), softmax)
 
 
-def _rate(errors: list[list[float]]) -> Column:
-    """The rate after the steps whose relative domain errors are given."""
+def _rate(errors: list[list[float]], domains: int) -> Column:
+    """The rate that the steps with the given relative domain errors make of the column ``rate``."""
     if not errors:
-        return F.lit(1.0)
+        return F.col("rate")
     steps = F.array(*[F.array(*map(F.lit, step)) for step in errors])
 
     def descend(rate: Column, step: Column) -> Column:
-        return F.greatest(F.lit(0.0), rate - reduce(add, [F.col("p")[k] * step[k] for k in range(len(errors[0]))]))
+        return F.greatest(F.lit(0.0), rate - reduce(add, [F.col("p")[k] * step[k] for k in range(domains)]))
 
-    return F.aggregate(steps, F.lit(1.0), descend)
+    return F.aggregate(steps, F.col("rate"), descend)
 
 
 def document_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], sample: int = SAMPLE) -> DataFrame:
@@ -104,23 +112,39 @@ def document_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     tokens = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), r"\s+"), "")).cast("long")
     if chances is None:
         return docs.select("doc_id", tokens.alias("n_tokens"), F.lit(None).cast("array<double>").alias("p"), F.lit(1.0).alias("rate"))
-    rows = saved(docs.select("doc_id", tokens.alias("n_tokens"), chances.alias("p")))
-
-    def means(*values: Column) -> np.ndarray:
-        """Averages over all tokens."""
-        row = rows.agg(F.sum("n_tokens"), *[F.sum(F.col("n_tokens") * value) for value in values]).first()
-        return np.array([x or 0.0 for x in row[1:]]) / max(1, row[0] or 0)
-
+    rows = saved(docs.select("doc_id", tokens.alias("n_tokens"), chances.alias("p"), F.lit(1.0).alias("rate")))
     chance = [F.col("p")[k] for k in range(len(domains))]
     target = np.array([targets[d] / whole for d in domains])
-    moments = means(*[a * b for a in chance for b in chance]).reshape(len(domains), -1)
-    weights, errors = np.linalg.pinv(moments, rcond=1e-6, hermitian=True), []
-    while len(errors) < STEPS:
-        missed = means(*[_rate(errors) * p for p in chance]) - target
-        if np.abs(weights @ missed * moments.diagonal()).max() < TOLERANCE:
+    close = np.minimum(TOLERANCE, np.maximum(target, TOLERANCE) / 100)
+
+    def look(errors: list[list[float]]) -> tuple[np.ndarray, np.ndarray]:
+        """By how much each domain misses its target, and the second moments of documents in use."""
+        used = rows.select("n_tokens", "p", _rate(errors, len(domains)).alias("rate"))
+        moments = [F.when(F.col("rate") > 0, a * b) for a in chance for b in chance]
+        row = used.agg(F.sum("n_tokens"), *[F.sum(F.col("n_tokens") * value) for value in [*[F.col("rate") * p for p in chance], *moments]]).first()
+        means = np.array([x or 0.0 for x in row[1:]]) / max(1, row[0] or 0)
+        return means[:len(domains)] - target, means[len(domains):].reshape(len(domains), -1)
+
+    def weights(moments: np.ndarray) -> np.ndarray:
+        return np.linalg.pinv(moments, rcond=1e-6, hermitian=True)
+
+    errors: list[list[float]] = []
+    missed, first = look(errors)
+    moments, least, idle = first, math.inf, 0
+    while (np.abs(missed) > close).any():
+        size = float(missed @ weights(first) @ missed)
+        # A step weighted by the documents in use may overshoot; one weighted by all never does.
+        sure = size > least
+        idle = 0 if 1e-12 < size < 0.99 * least else idle + 1
+        if idle > 5:
+            log.warning("targets cannot be met; used shares differ by %s", dict(zip(domains, missed.round(5).tolist())))
             break
-        errors.append((weights @ missed).tolist())
-    return rows.withColumn("rate", _rate(errors))
+        least = min(size, least)
+        errors.append((weights(first if sure else moments) @ missed).tolist())
+        if len(errors) == STEPS:
+            rows, errors = saved(rows.withColumn("rate", _rate(errors, len(domains)))), []
+        missed, moments = look(errors)
+    return rows.withColumn("rate", _rate(errors, len(domains)))
 
 
 def quality_domains(labels: DataFrame) -> DataFrame:

@@ -49,6 +49,22 @@ def encoder(path: str):
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def whole_encoder(path: str):
+    """The same tokenizer from the JSON file beside the rank file: slower, but without limits on a text's form."""
+    import tokenizers
+
+    return tokenizers.Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+
+
+def ids_of(text: str, vocabulary: str) -> list[int]:
+    """The token ids of a text; special tokens' strings become single ids."""
+    try:
+        return encoder(vocabulary).encode(text, allowed_special="all")
+    except ValueError:  # runs of some hundred thousand blanks overflow the splitting pattern's stack
+        return whole_encoder(vocabulary).encode(text, add_special_tokens=False).ids
+
+
 class RoomTree:
     """A segment tree over remaining capacities 0..capacity that marks which occur."""
 
@@ -118,11 +134,10 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY,
 
     @F.arrow_udf("struct<tokens: bigint, sums: array<bigint>>")
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = encoder(vocabulary)
         for batch in texts:
             sizes, sums = [], []
             for text in batch:
-                ids = np.array([*tokenizer.encode(text.as_py() or "", allowed_special="all"), end_token], "<u4")
+                ids = np.array([*ids_of(text.as_py() or "", vocabulary), end_token], "<u4")
                 head = len(ids) % capacity or capacity
                 cuts = [0, *range(head, len(ids) + 1, capacity)]
                 sizes.append(len(ids))

@@ -5,8 +5,8 @@ when it marks toxic documents and does so in many contexts (different preceding
 passage that copies of one toxic document share adds nothing.  A Levenshtein automaton
 intersected with the lexicon's trie then recognises every word within one edit of a term, also
 with a digit or sign inside; only neighbours that clean documents use as words of their own are
-no misspellings.  The window around each hit tells quotation ("he called me an ...") from abuse.  A logistic curve fitted on other training
-documents turns the evidence into a probability.
+no misspellings.  The window around each hit tells quotation ("he called me an ...") from abuse.
+A logistic curve fitted on other training documents turns the evidence into a probability.
 
 At most ``SAMPLE`` labelled documents (chosen by hash, about that many) are learned from; every
 document is scored whole.  A null or empty text has no evidence and gets the base score, as does
@@ -180,8 +180,11 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityM
     """Learn from the documents that ``labels`` (doc_id, toxic) marks."""
     marks = (labels.where("toxic is not null and doc_id is not null")
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    share = min(1.0, sample / max(1, marks.count()))
-    chosen = marks.where(unit_hash("doc_id") < share).limit(2 * sample)
+    # Half of the sample for each label, so that rare toxic documents are all learned from.
+    number = {mark: marks.where(F.col("toxic") == mark).count() for mark in (0, 1)}
+    share = {mark: min(1.0, sample / 2 / max(1, n)) for mark, n in number.items()}
+    chosen = (marks.where(unit_hash("doc_id") < F.when(F.col("toxic") == 1, F.lit(share[1])).otherwise(F.lit(share[0])))
+              .where(F.col("toxic").isin(0, 1)).limit(2 * sample))
     texts = saved(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
                   .select("toxic", F.lower("text").alias("text"), (fold(2) == 0).alias("for_curve")))
 
@@ -193,17 +196,20 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityM
               .where("word is not null"))
     contexts = before.groupBy("word").agg(
         *[F.bit_count(F.coalesce(F.bit_or(F.when(F.col("toxic") == mark, F.col("context"))), F.lit(0))).alias(name)
-          for mark, name in ((1, "bad"), (0, "good"))])
+          for mark, name in ((1, "bad"), (0, "good"))],
+        F.count_if(F.col("toxic") == 1).alias("bad_uses"), F.count_if(F.col("toxic") == 0).alias("good_uses"))
     contexts = saved(contexts.where("bad >= 2 or good >= 2"))
     sizes = {r.toxic: r.n for r in texts.where(~F.col("for_curve")).groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if not sizes.get(1) or not sizes.get(0):
         return ToxicityModel({})
-    return _with_curve(_choose_terms(texts, contexts, sizes), texts)
+    return _with_curve(_choose_terms(texts, contexts, sizes), texts, share)
 
 
 def _choose_terms(texts: DataFrame, contexts: DataFrame, sizes: dict[int, int]) -> ToxicityModel:
     """Count documents for the words that toxic texts use in several contexts, and keep the telling ones."""
-    likely = contexts.where((F.col("bad") >= MIN_CONTEXTS) & (F.col("bad") >= F.col("good"))).select("word")
+    # Terms are several times as common in toxic texts, so only words that are twice as common are counted by document.
+    common = F.col("bad_uses") * sizes[0] >= 2 * F.col("good_uses") * sizes[1]
+    likely = contexts.where((F.col("bad") >= MIN_CONTEXTS) & common).select("word")
     found = (texts.where(~F.col("for_curve"))
              .select("toxic", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(r"\p{L}+"), F.lit(0)))).alias("word"))
              .join(likely, "word").groupBy("word")
@@ -231,11 +237,12 @@ def _choose_terms(texts: DataFrame, contexts: DataFrame, sizes: dict[int, int])
     return ToxicityModel(weights, frozenset(r.word for r in clean.collect()))
 
 
-def _with_curve(model: ToxicityModel, texts: DataFrame) -> ToxicityModel:
+def _with_curve(model: ToxicityModel, texts: DataFrame, share: dict[int, float]) -> ToxicityModel:
+    """Fit the curve; each document counts for all that the sample's ``share`` of its label stands for."""
     bins = (texts.where("for_curve").select("toxic", F.round(evidence_of(model, F.col("text")), 1).alias("e"))
             .groupBy("toxic", "e").agg(F.count("*").alias("n")).toPandas())
     if bins.toxic.nunique() == 2:
-        model.slope, model.bias = _fit_curve(bins.e.to_numpy(float), bins.toxic.to_numpy(float), bins.n.to_numpy(float))
+        model.slope, model.bias = _fit_curve(bins.e.to_numpy(float), bins.toxic.to_numpy(float), (bins.n / bins.toxic.map(share)).to_numpy(float))
     return model
 
 

@@ -132,8 +132,8 @@ def test_tries_keep_counts_through_bursts_and_spills():
     for first in range(0, 500, 50):
         trie.add(phrases[first:first + 50])
     assert trie.own
-    for least in (trie.entries() // 2, trie.entries()):
-        before, taken = trie.entries(), trie.take_largest(least)
-        assert least <= len(taken) == before - trie.entries() or trie.entries() == 0
-        got.update(taken)
-    assert got == Counter(phrases)
+    before = trie.entries()
+    got.update(trie.take_largest(before // 2))
+    assert 0 < trie.entries() <= before - before // 2
+    got.update(trie.take_largest(trie.entries()))
+    assert got == Counter(phrases) and trie.entries() == 0
