@@ -31,9 +31,11 @@ def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate class."""
-    copies = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of every near-duplicate class.  Rows that repeat a doc_id stay or
+    go together: where one of them is the class's own document, all stay, so that no class loses its last text."""
+    classes = simhash.near_duplicates(docs)
+    kept = classes.where("doc_id = component_id").select("doc_id").distinct()
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
