@@ -17,19 +17,21 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from functools import reduce
+from operator import sub
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlake.functions import account_key, as_date, parse_decimal, year_month
 from sellerlake.operators.dedup import latest_per_key, top_n_per_group
-from sellerlake.operators.relational import fill_zero, number_rows, stamp
+from sellerlake.operators.relational import fill_zero, number_rows, stamp, union_batches
 from sellerlake.operators.tables import (PartitionedTable, SnapshotTable, check_unique_keys,
                                          publish_append)
 from sellerlake.plans import ads
 from sellerlake.plans.funnel import cost_of_orders, ending_between, funnel_daily_all, order_revenue
 from sellerlake.plans.sqltext import exact_mean
-from sellerlake.schemas import PNL_FLAT_SCHEMA, PNL_TARIFF_SCHEMA, TARIFF_SCHEMA
+from sellerlake.schemas import PNL_FLAT_SCHEMA, PNL_TARIFF_SCHEMA, PRODUCT_DAYS_SCHEMA, TARIFF_SCHEMA
 from sellerlake.session import fresh_folder
 from sellerlake.sources.tables import Tables
 
@@ -188,11 +190,24 @@ def product_tariff_rates(articles: DataFrame, tariffs: DataFrame, cutover=CUTOVE
                                                                      "rate_old", "rate_new")
 
 
+def with_unit_profit(per: DataFrame, articles: DataFrame, tariffs: DataFrame, tax=TAX, cutover=CUTOVER) -> DataFrame:
+    """Add ``unit_profit``, what one piece earns under the negotiated tariff: the mean price ``P``, less tax and
+    commission, less the mean ``cost``.  ``per`` has one row per product, account and day."""
+    cutover = as_date(cutover)
+    rates = (product_tariff_rates(articles, tariffs, cutover).groupBy("nm_id")
+             .agg(exact_avg("rate_old").alias("rate_old"), exact_avg("rate_new").alias("rate_new")))
+    rate = F.when(F.col("date") < F.lit(cutover), F.col("rate_old")).otherwise(F.col("rate_new"))
+    p = F.col("P").cast("decimal(12,0)")
+    fees = (p * (F.lit(Decimal(tax)).cast("decimal(4,0)") + rate).cast("decimal(24,12)")
+            ).cast("decimal(36,12)") / F.lit(100).cast("decimal(3,0)")
+    unit = F.round(p - fees.cast("decimal(36,12)") - F.col("cost"), 0).cast("bigint")
+    return per.join(rates, "nm_id", "left").withColumn("unit_profit", unit).drop("rate_old", "rate_new")
+
+
 def article_unit_profit(order_lines: DataFrame, articles: DataFrame, cost_prices: DataFrame,
                         tariffs: DataFrame, net_profits: DataFrame, tax=TAX, cutover=CUTOVER) -> DataFrame:
     """Per product, account and day: unit profit on orders under the negotiated tariff, profit,
     revenue, order count and purchase cost."""
-    cutover = as_date(cutover)
     orders = attach_article(latest_orders(order_lines).select("srid", "nm_id", "date", "price_with_disc"),
                             articles)
     orders = orders.join(one_cost_per_code(cost_prices), ["local_vendor_code", "date"], "left")
@@ -200,20 +215,13 @@ def article_unit_profit(order_lines: DataFrame, articles: DataFrame, cost_prices
            .agg(F.round(exact_avg("price_with_disc"), 0).alias("P"),
                 exact_avg("purchase_price").alias("cost"),
                 F.sum("purchase_price").alias("cost_sum"), F.count("purchase_price").alias("cost_n")))
-    rates = (product_tariff_rates(articles, tariffs, cutover).groupBy("nm_id")
-             .agg(exact_avg("rate_old").alias("rate_old"), exact_avg("rate_new").alias("rate_new")))
     metrics = article_daily_metrics(order_lines, net_profits).select(
         "nm_id", "date", F.col("orders_count").alias("n"), F.col("orders_sum_rub").alias("revenue"))
-    j = per.join(rates, "nm_id", "left").join(metrics, ["nm_id", "date"], "left")
-    rate = F.when(F.col("date") < F.lit(cutover), F.col("rate_old")).otherwise(F.col("rate_new"))
-    p = F.col("P").cast("decimal(12,0)")
-    fees = (p * (F.lit(Decimal(tax)).cast("decimal(4,0)") + rate).cast("decimal(24,12)")
-            ).cast("decimal(36,12)") / F.lit(100).cast("decimal(3,0)")
-    unit = F.round(p - fees.cast("decimal(36,12)") - F.col("cost"), 0).cast("bigint")
+    j = with_unit_profit(per, articles, tariffs, tax, cutover).join(metrics, ["nm_id", "date"], "left")
     n = F.col("n").cast("decimal(12,0)")
     cost_total = F.try_divide((n * F.col("cost_sum")).cast("decimal(30,4)"), F.col("cost_n").cast("decimal(12,0)"))
-    return j.select("nm_id", "account", "date", unit.alias("unit_profit"),
-                    (unit * F.col("n")).alias("profit"), F.col("revenue"),
+    return j.select("nm_id", "account", "date", "unit_profit",
+                    (F.col("unit_profit") * F.col("n")).alias("profit"), F.col("revenue"),
                     F.col("n").alias("orders_count"),
                     F.round(cost_total, 2).cast("decimal(18,2)").alias("purchase_orders_price"))
 
@@ -357,76 +365,68 @@ def pnl_tariff(t: Tables, as_of, days: int = 28, tax=TAX, commission=COMMISSION,
         "date")
 
 
-def article_day_results(t: Tables, tax=TAX, commission=COMMISSION, cutover=CUTOVER) -> DataFrame:
-    """Per-product daily results, the input of the rollup model.
+def product_days(t: Tables, tax=TAX, cutover=CUTOVER) -> DataFrame:
+    """Daily results of every product: the parts that the rollup model sums up.
 
-    Per (product, upper-cased account, day): order revenue and count, tariff order
-    profit, realized sales amount and count with their flat-rate profit, ad spend and
-    bonuses of the product's campaigns, purchase price, and standard-terms profit.
+    Per (product, upper-cased account, day): orders with their profit under the negotiated tariff,
+    realized sales with theirs, purchase costs, standard-terms profit, and ad spend.  Every part counts even
+    where the others are missing.  Test accounts (``'0'``) and products without an account are left out.
     """
-    unit = article_unit_profit(t.order_lines, t.articles, t.cost_prices, t.tariffs, t.net_profits,
-                               tax, cutover)
-    keep = F.lit(Decimal(100 - tax - commission)) / 100
-    sales = sales_with_article(t.sale_records, t.articles).where(F.col("is_realization").eqNullSafe(True))
-    sales = (sales.groupBy("nm_id", account_key("account").alias("account"), "date")
-             .agg(F.sum("price_with_disc").alias("sales_sum"), F.count(F.lit(1)).alias("sales_count")))
-    # Spend per product and account: the registry names each campaign's account, so a
-    # product listed under two accounts is charged only where its campaign runs.
+    keys = ["nm_id", "account", "date"]
+    orders = article_unit_profit(t.order_lines, t.articles, t.cost_prices, t.tariffs, t.net_profits, tax, cutover).select(
+        *keys, F.col("revenue").alias("orders_sum"), "orders_count", F.col("profit").alias("profit_orders"),
+        F.col("purchase_orders_price").alias("cost_orders"))
+    sold = sales_with_article(t.sale_records, t.articles).where(F.col("is_realization").eqNullSafe(True))
+    sold = (sold.join(one_cost_per_code(t.cost_prices), ["local_vendor_code", "date"], "left")
+            .groupBy("nm_id", account_key("account").alias("account"), "date")
+            .agg(F.round(exact_avg("price_with_disc"), 0).alias("P"), exact_avg("purchase_price").alias("cost"),
+                 F.sum("price_with_disc").alias("sales_sum"), F.count(F.lit(1)).alias("sales_count"),
+                 F.sum("purchase_price").alias("cost_sales")))
+    sales = with_unit_profit(sold, t.articles, t.tariffs, tax, cutover).select(
+        *keys, "sales_sum", "sales_count", "cost_sales", (F.col("unit_profit") * F.col("sales_count")).alias("profit_sales"))
+    standard = (attach_article(t.net_profits.dropDuplicates(), t.articles)
+                .groupBy("nm_id", account_key("account").alias("account"), "date")
+                .agg(F.sum("sum_net_profit").alias("standard_profit")))
+    # The registry names each campaign's account, so a product listed under two accounts is charged only where
+    # its campaign runs.
     registry = (ads.registry_rows(t.campaigns).where(F.col("nm_id").isNotNull())
                 .select("advert_id", "nm_id", account_key("account").alias("account")))
-    spend = (t.ad_spend.join(registry, "advert_id", "inner")
-             .groupBy("nm_id", "account", "date").agg(*ads.spend_sums()))
-    cost = (attach_article(t.articles.select("nm_id").distinct(), t.articles)
-            .join(one_cost_per_code(t.cost_prices), "local_vendor_code", "inner")
-            .groupBy("nm_id", account_key("account").alias("account"), "date")
-            .agg(exact_avg("purchase_price").alias("purchase_price")))
-    profit = standard_terms_profit_by_product(t.net_profits)
-    j = (unit.join(sales, ["nm_id", "account", "date"], "full")
-         .join(cost, ["nm_id", "account", "date"], "left")
-         .join(spend, ["nm_id", "account", "date"], "full")
-         .join(profit, ["nm_id", "date"], "left"))
-    sales_profit = (F.col("sales_sum") * keep
-                    - F.coalesce(F.col("sales_count"), F.lit(0)) * F.col("purchase_price"))
-    return j.select(
-        "nm_id", "account", "date",
-        F.col("revenue").alias("orders_sum_rub"), F.col("orders_count"),
-        F.col("sales_sum"), F.col("sales_count"),
-        F.col("profit").alias("profit_by_cond_orders"), sales_profit.alias("profit_by_cond_sales"),
-        F.col("adv_spend"), F.col("bonuses"), F.col("purchase_price"),
-        F.col("sum_net_profit").alias("profit_by_orders"))
-
-
-def standard_terms_profit_by_product(net_profits: DataFrame) -> DataFrame:
-    return (net_profits.dropDuplicates().groupBy("nm_id", "date")
-            .agg(F.sum("sum_net_profit").alias("sum_net_profit")))
+    spend = t.ad_spend.join(registry, "advert_id").groupBy(*keys).agg(*ads.spend_sums())
+    parts = [part.where(F.col("account") != "0") for part in (orders, sales, standard, spend)]
+    # Stacked rather than joined: a part without partners needs no special case, and one shuffle sums them all.
+    measures = [c for c in PRODUCT_DAYS_SCHEMA.fieldNames() if c not in keys]
+    return union_batches(*parts).groupBy(*keys).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast(PRODUCT_DAYS_SCHEMA[c].dataType).alias(c) for c in measures])
 
 
-def pnl_rollup(article_days: DataFrame, as_of, days: int = 30) -> DataFrame:
-    """Roll ``days`` days of per-product results up to account and day (twelve measures).
-
-    Test accounts (``'0'``) and products without an account are left out.
-    """
+def pnl_rollup(days_of_products: DataFrame, as_of, days: int = 30) -> DataFrame:
+    """Roll ``days`` days of :func:`product_days` up to account and day (twelve measures)."""
     start, end = window_days(as_of, days)
-    rows = article_days.where(F.col("date").between(F.lit(start), F.lit(end))
-                              & (F.col("account") != "0"))
-
-    def s(c):
-        return F.sum(F.col(c))
-
-    out = rows.groupBy("account", "date").agg(
-        as_bigint(s("orders_sum_rub")).alias("orders_sum"),
-        as_bigint(s("sales_sum")).alias("sales_sum"),
-        as_bigint(s("profit_by_cond_orders")).alias("profit_by_ind_cond_orders"),
-        as_bigint(s("profit_by_cond_sales")).alias("profit_by_ind_cond_sales"),
-        as_bigint(s("sales_count")).alias("sales_count"),
-        as_bigint(s("orders_count")).alias("order_count"),
-        as_bigint(s("adv_spend")).alias("adv_spend"),
-        as_bigint(s("bonuses")).alias("bonuses"),
-        as_bigint(s("profit_by_cond_sales") - s("adv_spend")).alias("profit_cond_sales_minus_adv_spend"),
-        as_bigint(F.sum(F.col("orders_count") * F.col("purchase_price"))).alias("cost_price_orders"),
-        as_bigint(F.sum(F.col("sales_count") * F.col("purchase_price"))).alias("cost_price_sales"),
-        as_bigint(s("profit_by_orders")).alias("general_profit_orders"))
-    return fill_zero(out.select(PNL_FLAT_SCHEMA.fieldNames()))
+    rows = days_of_products.where(F.col("date").between(F.lit(start), F.lit(end)))
+
+    def total(name: str, *less: str) -> Column:
+        return as_bigint(reduce(sub, [F.sum(c) for c in less], F.sum(name)))
+
+    return fill_zero(rows.groupBy("account", "date").agg(
+        total("orders_sum").alias("orders_sum"),
+        total("sales_sum").alias("sales_sum"),
+        total("profit_orders").alias("profit_by_ind_cond_orders"),
+        total("profit_sales").alias("profit_by_ind_cond_sales"),
+        total("sales_count").alias("sales_count"),
+        total("orders_count").alias("order_count"),
+        total("adv_spend").alias("adv_spend"),
+        total("bonuses").alias("bonuses"),
+        total("profit_sales", "adv_spend").alias("profit_cond_sales_minus_adv_spend"),
+        total("cost_orders").alias("cost_price_orders"),
+        total("cost_sales").alias("cost_price_sales"),
+        total("standard_profit").alias("general_profit_orders")).select(PNL_FLAT_SCHEMA.fieldNames()))
+
+
+def load_product_days(spark: SparkSession, t: Tables, target: str) -> DataFrame:
+    """Upsert the daily results of every product into ``orders_articles_analyze`` and return the stored table."""
+    table = PartitionedTable(spark, target, PRODUCT_DAYS_SCHEMA, ["nm_id", "account", "date"], "date")
+    table.upsert(product_days(t).select(PRODUCT_DAYS_SCHEMA.fieldNames()))
+    return table.read()
 
 
 def pnl_table(spark: SparkSession, path: str, schema=PNL_FLAT_SCHEMA) -> PartitionedTable:
@@ -557,6 +557,10 @@ def run_load_pnl_flat_rate(spark: SparkSession, folder: str) -> DataFrame:
                      PNL_FLAT_SCHEMA, AS_OF, 28)
 
 
+def run_load_product_days(spark: SparkSession, folder: str) -> DataFrame:
+    return load_product_days(spark, Tables(spark, folder), fresh_folder(spark, "orders_articles_analyze"))
+
+
 def run_load_pnl_tariff(spark: SparkSession, folder: str) -> DataFrame:
     rows = pnl_tariff(Tables(spark, folder), AS_OF, 28)
     return store_pnl(spark, rows, fresh_folder(spark, "conditions_calculation_tariff"),
@@ -564,7 +568,7 @@ def run_load_pnl_tariff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_load_pnl_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    rows = pnl_rollup(article_day_results(Tables(spark, folder)), AS_OF, 30)
+    rows = pnl_rollup(product_days(Tables(spark, folder)), AS_OF, 30)
     return store_pnl(spark, rows, fresh_folder(spark, "conditions_calculation"),
                      PNL_FLAT_SCHEMA, AS_OF, 30)
 
@@ -798,46 +802,54 @@ AD_COST_SHARE_SQL = _ad_cost_share_sql()
 REPORT_PNL_ROWS_SQL = f"SELECT * FROM ({LOAD_PNL_FLAT_RATE_SQL}) WHERE date >= DATE '2025-12-01'"
 
 
-def _rollup_sql() -> str:
+def _product_days_sql() -> str:
     from sellerlake.plans.ads import REGISTRY_ROWS_SQL, _SPEND_SUMS_SQL
     spend_sums = _SPEND_SUMS_SQL.replace("payment_type", "a.payment_type").replace("upd_sum", "a.upd_sum")
-    r = lambda e: f"CAST(COALESCE(round({e}), 0) AS BIGINT)"
+    num = ("CAST(P AS HUGEINT) * 100 * k * 10000 * 100 * cn - CAST(P AS HUGEINT) * (6 * k * 10000 + r4) * 100 * cn "
+           "- cs * 100 * k * 10000")
+    unit = _round_ratio(f"({num})", "(CAST(100 AS HUGEINT) * k * 10000 * 100 * cn)")
+    money = lambda c: f"CAST(COALESCE(SUM({c}), 0) AS DECIMAL(18,2)) AS {c}"
+    whole = lambda c: f"CAST(COALESCE(SUM({c}), 0) AS BIGINT) AS {c}"
     return f"""
-WITH u AS ({ARTICLE_UNIT_PROFIT_SQL}),
-s AS (SELECT nm_id, upper(account) AS account, date, SUM(price_with_disc) AS sales_sum, COUNT(*) AS sales_count
-  FROM ({ATTACH_ARTICLE_SQL}) WHERE is_realization IS TRUE GROUP BY 1, 2, 3),
+WITH u AS (SELECT nm_id, account, date, revenue AS orders_sum, orders_count, profit AS profit_orders,
+    purchase_orders_price AS cost_orders FROM ({ARTICLE_UNIT_PROFIT_SQL})),
+sold AS (SELECT s.nm_id, upper(s.account) AS account, s.date, {exact_mean("s.price_with_disc", 0)} AS P,
+    CAST(SUM(c.purchase_price * 100) AS HUGEINT) AS cs, COUNT(c.purchase_price) AS cn, SUM(s.price_with_disc) AS sales_sum,
+    COUNT(*) AS sales_count, SUM(c.purchase_price) AS cost_sales
+  FROM ({ATTACH_ARTICLE_SQL}) s LEFT JOIN {_ONE_COST} c ON c.local_vendor_code = s.local_vendor_code AND c.date = s.date
+  WHERE s.is_realization IS TRUE GROUP BY 1, 2, 3),
+rates AS (SELECT nm_id, CAST(SUM(rate_old * 10000) AS HUGEINT) AS ro, COUNT(rate_old) AS ko,
+    CAST(SUM(rate_new * 10000) AS HUGEINT) AS rn, COUNT(rate_new) AS kn FROM ({PRODUCT_TARIFF_RATES_SQL}) GROUP BY nm_id),
+rated AS (SELECT sold.*, CASE WHEN date < DATE '2025-10-01' THEN ro ELSE rn END AS r4,
+    CASE WHEN date < DATE '2025-10-01' THEN ko ELSE kn END AS k FROM sold LEFT JOIN rates ON rates.nm_id = sold.nm_id),
+s AS (SELECT nm_id, account, date, sales_sum, sales_count, cost_sales,
+    CASE WHEN P IS NOT NULL AND k > 0 AND cn > 0 THEN {unit} * sales_count END AS profit_sales FROM rated),
+np AS (SELECT n.nm_id, upper(a.account) AS account, n.date, SUM(n.sum_net_profit) AS standard_profit
+  FROM (SELECT DISTINCT * FROM net_profits) n JOIN articles a ON a.nm_id = n.nm_id GROUP BY 1, 2, 3),
 reg AS (SELECT advert_id, nm_id, upper(account) AS account FROM ({REGISTRY_ROWS_SQL}) WHERE nm_id IS NOT NULL),
 sp AS (SELECT reg.nm_id, reg.account, a.date, {spend_sums}
-  FROM ad_spend a JOIN reg ON reg.advert_id = a.advert_id GROUP BY 1, 2, 3),
-c AS (SELECT ar.nm_id, upper(ar.account) AS account, oc.date,
-    CASE WHEN COUNT(oc.purchase_price) = 0 THEN NULL ELSE CAST({_round_ratio(
-        "CAST(SUM(oc.purchase_price) * 100 AS HUGEINT) * 10000000000", "COUNT(oc.purchase_price)")}
-        AS DECIMAL(38,0)) * 0.000000000001 END AS purchase_price
-  FROM (SELECT DISTINCT nm_id FROM articles) p JOIN articles ar ON ar.nm_id = p.nm_id
-  JOIN {_ONE_COST} oc ON oc.local_vendor_code = ar.local_vendor_code GROUP BY 1, 2, 3),
-np AS (SELECT nm_id, date, SUM(sum_net_profit) AS profit_by_orders FROM (SELECT DISTINCT * FROM net_profits) GROUP BY 1, 2),
-us AS (SELECT COALESCE(u.nm_id, s.nm_id) AS nm_id, COALESCE(u.account, s.account) AS account,
-    COALESCE(u.date, s.date) AS date, u.revenue, u.orders_count, u.profit, s.sales_sum, s.sales_count
-  FROM u FULL JOIN s ON s.nm_id = u.nm_id AND s.account = u.account AND s.date = u.date),
-usc AS (SELECT us.*, c.purchase_price FROM us LEFT JOIN c ON c.nm_id = us.nm_id AND c.account = us.account
-    AND c.date = us.date),
-j AS (SELECT COALESCE(usc.nm_id, sp.nm_id) AS nm_id, COALESCE(usc.account, sp.account) AS account,
-    COALESCE(usc.date, sp.date) AS date, usc.revenue, usc.orders_count, usc.profit, usc.sales_sum, usc.sales_count,
-    usc.purchase_price, sp.adv_spend, sp.bonuses
-  FROM usc FULL JOIN sp ON sp.nm_id = usc.nm_id AND sp.account = usc.account AND sp.date = usc.date),
-d AS (SELECT j.*, np.profit_by_orders,
-    j.sales_sum * 0.68 - COALESCE(j.sales_count, 0) * j.purchase_price AS profit_by_cond_sales
-  FROM j LEFT JOIN np ON np.nm_id = j.nm_id AND np.date = j.date
-  WHERE j.date BETWEEN DATE '2025-11-29' AND DATE '2025-12-28' AND j.account <> '0')
-SELECT account, {r("SUM(revenue)")} AS orders_sum, {r("SUM(sales_sum)")} AS sales_sum,
-  {r("SUM(profit)")} AS profit_by_ind_cond_orders, {r("SUM(profit_by_cond_sales)")} AS profit_by_ind_cond_sales,
+  FROM ad_spend a JOIN reg ON reg.advert_id = a.advert_id GROUP BY 1, 2, 3)
+SELECT nm_id, account, date, {money("orders_sum")}, {whole("orders_count")}, {whole("profit_orders")}, {money("cost_orders")},
+  {money("sales_sum")}, {whole("sales_count")}, {whole("profit_sales")}, {money("cost_sales")}, {money("standard_profit")},
+  {money("adv_spend")}, {money("bonuses")}
+FROM (FROM u UNION ALL BY NAME FROM s UNION ALL BY NAME FROM np UNION ALL BY NAME FROM sp)
+WHERE account <> '0' GROUP BY 1, 2, 3"""
+
+
+LOAD_PRODUCT_DAYS_SQL = _product_days_sql()
+
+
+def _rollup_sql() -> str:
+    r = lambda e: f"CAST(round({e}) AS BIGINT)"
+    return f"""
+SELECT account, {r("SUM(orders_sum)")} AS orders_sum, {r("SUM(sales_sum)")} AS sales_sum,
+  {r("SUM(profit_orders)")} AS profit_by_ind_cond_orders, {r("SUM(profit_sales)")} AS profit_by_ind_cond_sales,
   {r("SUM(sales_count)")} AS sales_count, {r("SUM(orders_count)")} AS order_count,
   {r("SUM(adv_spend)")} AS adv_spend, {r("SUM(bonuses)")} AS bonuses,
-  {r("SUM(profit_by_cond_sales) - SUM(adv_spend)")} AS profit_cond_sales_minus_adv_spend,
-  {r("SUM(orders_count * purchase_price)")} AS cost_price_orders,
-  {r("SUM(sales_count * purchase_price)")} AS cost_price_sales,
-  {r("SUM(profit_by_orders)")} AS general_profit_orders, date
-FROM d GROUP BY account, date"""
+  {r("SUM(profit_sales) - SUM(adv_spend)")} AS profit_cond_sales_minus_adv_spend,
+  {r("SUM(cost_orders)")} AS cost_price_orders, {r("SUM(cost_sales)")} AS cost_price_sales,
+  {r("SUM(standard_profit)")} AS general_profit_orders, date
+FROM ({LOAD_PRODUCT_DAYS_SQL}) WHERE date BETWEEN DATE '2025-11-29' AND DATE '2025-12-28' GROUP BY account, date"""
 
 
 LOAD_PNL_ROLLUP_SQL = _rollup_sql()

@@ -46,7 +46,7 @@ def refresh_warehouse(spark: SparkSession, t: Tables, warehouse: str, as_of) ->
             t, as_of, 28, funnel_daily=stored["funnel_daily"]), PNL_FLAT_SCHEMA, 28),
         "load_pnl_tariff": lambda: profit("conditions_calculation_tariff", pnl.pnl_tariff(t, as_of, 28), PNL_TARIFF_SCHEMA, 28),
         "load_pnl_rollup": lambda: profit("conditions_calculation", pnl.pnl_rollup(
-            pnl.article_day_results(t), as_of, 30), PNL_FLAT_SCHEMA, 30),
+            pnl.product_days(t), as_of, 30), PNL_FLAT_SCHEMA, 30),
         "report_funnel_month": lambda: funnel.report_funnel_month(spark, stored["funnel_daily"], at("report_funnel_month")),
         "report_funnel_ytd": lambda: funnel.report_funnel_ytd(spark, stored["load_funnel_month"], at("report_funnel_ytd"), as_of),
         "report_payout": lambda: settlements.report_payout(

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,13 +118,17 @@ def settlements(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFra
 
 
 def landed_since(raw: DataFrame, first: dt.date, last: dt.date | None = None) -> DataFrame:
-    """Lines whose week may start between ``first`` and ``last``, by their text, so that the filter
-    reaches the scan.  Blank and unreadable weeks stay in: a later line may replace them."""
+    """All arrivals of every line that any arrival puts into a week starting between ``first`` and ``last``.
+
+    The weeks are filtered by their text, so that the filter reaches the scan.  Only then can a line's
+    last arrival be told: it may have moved the line to another week, and arrivals of other weeks come along by key.
+    """
     week = F.col("date_from")
     near = week >= F.lit(first.isoformat())
     if last is not None:
         near = near & (week < F.lit((last + dt.timedelta(days=1)).isoformat()))
-    return raw.where(near | week.isNull() | (week < "1") | (week >= ":"))
+    keys = raw.where(near).select(*[F.col(k).alias(f"_k_{k}") for k in SETTLEMENT_KEY]).distinct()
+    return raw.join(keys, reduce(and_, [raw[k].eqNullSafe(keys[f"_k_{k}"]) for k in SETTLEMENT_KEY]), "left_semi")
 
 
 def settlement_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -146,7 +152,8 @@ def load_settlements(spark: SparkSession, raw: DataFrame, target: str,
     if as_of is not None and weeks is not None:
         first = settlement_week_start(as_date(as_of), weeks - 1)
         last = settlement_week_start(as_date(as_of), 0)
-        rows = settlements(landed_since(raw, first, last)).where(F.col("date_from").between(F.lit(first), F.lit(last)))
+        # A line that has left these weeks is written too, so that the stored table follows it.
+        rows = settlements(landed_since(raw, first, last))
     else:
         rows = settlements(raw)
     table = settlement_table(spark, target)

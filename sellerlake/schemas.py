@@ -91,6 +91,14 @@ PNL_TARIFF_DDL = (
 )
 PNL_TARIFF_SCHEMA = _schema(PNL_TARIFF_DDL)
 
+# orders_articles_analyze: daily results of every product.
+PRODUCT_DAYS_DDL = (
+    "nm_id bigint, account string, date date, orders_sum decimal(18,2), orders_count bigint, profit_orders bigint, "
+    "cost_orders decimal(18,2), sales_sum decimal(18,2), sales_count bigint, profit_sales bigint, cost_sales decimal(18,2), "
+    "standard_profit decimal(18,2), adv_spend decimal(18,2), bonuses decimal(18,2)"
+)
+PRODUCT_DAYS_SCHEMA = _schema(PRODUCT_DAYS_DDL)
+
 # individual_conditions: negotiated commission per category.
 TARIFF_DDL = ("subject_name string, fbo_individual_conditions bigint, "
               "fbs_individual_conditions decimal(5,2), date_from date, date_to date")

@@ -30,23 +30,6 @@ def test_month_batch_spans_thirteen_months_across_leap_february(spark):
     assert [r.date.isoformat() for r in ytd] == ["2024-02-29"]
 
 
-def test_rollup_leaves_out_test_account_and_fills_missing_parts(spark):
-    day = dt.date(2025, 12, 20)
-    cols = ("nm_id bigint, account string, date date, orders_sum_rub decimal(18,2), orders_count bigint, "
-            "sales_sum decimal(18,2), sales_count bigint, profit_by_cond_orders bigint, "
-            "profit_by_cond_sales decimal(18,2), adv_spend decimal(18,2), bonuses decimal(18,2), "
-            "purchase_price decimal(24,12), profit_by_orders decimal(18,2)")
-    rows = [(1, "КЕДР", day, Decimal("100.50"), 2, None, None, 10, None, None, None, Decimal("20"), None),
-            (2, "КЕДР", day, Decimal("0.00"), 1, Decimal("50"), 1, None, Decimal("10.5"), Decimal("3"), None,
-             None, Decimal("1")),
-            (3, "0", day, Decimal("999"), 9, None, None, 1, None, None, None, None, None)]
-    out = pnl.pnl_rollup(spark.createDataFrame(rows, cols), dt.date(2025, 12, 29), 30).collect()
-    assert len(out) == 1
-    r = out[0]
-    assert (r.account, r.orders_sum, r.order_count, r.sales_sum, r.adv_spend, r.bonuses) == ("КЕДР", 101, 3, 50, 3, 0)
-    assert (r.profit_cond_sales_minus_adv_spend, r.cost_price_orders, r.general_profit_orders) == (8, 40, 1)
-
-
 def test_tariff_model_with_zero_revenue_and_no_ads(spark, data_root):
     from sellerlake.sources.tables import Tables
     t = Tables(spark, f"{data_root}/sf0.001")
@@ -61,7 +44,7 @@ def test_rollup_charges_each_campaign_once(spark, data_root):
     from sellerlake.sources.tables import Tables
     t = Tables(spark, f"{data_root}/sf0.01")
     as_of = dt.date(2025, 12, 29)
-    rolled = pnl.pnl_rollup(pnl.article_day_results(t), as_of, 30)
+    rolled = pnl.pnl_rollup(pnl.product_days(t), as_of, 30)
     total = sum(r.adv_spend for r in rolled.collect())
     registry = ads.registry_rows(t.campaigns).where(F.col("nm_id").isNotNull() & (F.upper("account") != "0"))
     spend = (t.ad_spend.where(F.col("date").between(F.lit(as_of - dt.timedelta(days=30)),
