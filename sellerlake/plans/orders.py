@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,10 @@ from sellerlake.session import fresh_folder
 from sellerlake.sources.tables import Tables
 
 
+#: log2 of the registers in a sketch of order ids.
+SKETCH_BITS = 12
+
+
 def distinct_orders(order_lines: DataFrame) -> DataFrame:
     """Exact number of distinct customer orders per account (text exact).
 
@@ -33,6 +38,26 @@ def approx_distinct_orders(order_lines: DataFrame, rsd: float = 0.01) -> DataFra
             .agg(F.approx_count_distinct("order_id", rsd).cast("double").alias("est_orders")))
 
 
+def store_order_sketches(order_lines: DataFrame, target: str) -> DataFrame:
+    """Store one HyperLogLog sketch of order ids per upper-cased account and day: at most 4 KB, however many orders."""
+    (order_lines.groupBy(account_key("account").alias("account"), "date").agg(F.hll_sketch_agg("order_id", SKETCH_BITS).alias("orders"))
+     .write.mode("overwrite").parquet(target))
+    return order_lines.sparkSession.read.parquet(target)
+
+
+def distinct_orders_any_span(sketches: DataFrame, spans: Sequence[int], first_end: dt.date, last_end: dt.date) -> DataFrame:
+    """Estimated distinct orders per account for every span of ``spans`` days that ends between the given days.
+
+    Sketches of the days in a span are merged, so an order seen on several days counts once; the orders themselves are not read.
+    The standard error is under 2 %."""
+    span = sketches.select("account", "date", "orders", F.explode(F.array(*map(F.lit, spans))).alias("span_days"))
+    ends = F.sequence(F.greatest("date", F.lit(first_end)), F.least(F.date_add("date", F.col("span_days") - 1), F.lit(last_end)))
+    inside = (F.col("date") <= F.lit(last_end)) & (F.date_add("date", F.col("span_days") - 1) >= F.lit(first_end))
+    return (span.where(inside).select("account", "orders", "span_days", F.explode(ends).alias("span_end"))
+            .groupBy("account", "span_end", "span_days")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("orders")).cast("double").alias("est_orders")))
+
+
 def buyout_labels(sale_records: DataFrame) -> DataFrame:
     """Per order line: 1 when every sale record is a realization, 0 when any is a return."""
     flags = sale_records.where(F.col("is_realization").isNotNull()).groupBy("srid").agg(
@@ -132,3 +157,8 @@ DISTINCT_ORDERS_SQL = "SELECT account, COUNT(DISTINCT order_id) AS orders FROM o
 APPROX_DISTINCT_ORDERS_EXACT_SQL = """
 SELECT upper(account) AS account, strftime(date, '%Y-%m') AS month, COUNT(DISTINCT order_id) AS exact_orders
 FROM order_lines GROUP BY 1, 2"""
+
+
+def run_distinct_orders_any_span(spark: SparkSession, folder: str) -> DataFrame:
+    stored = store_order_sketches(Tables(spark, folder).order_lines, fresh_folder(spark, "order_sketches"))
+    return distinct_orders_any_span(stored, (7, 28, 90), dt.date(2025, 6, 2), dt.date(2025, 12, 28))
