@@ -30,7 +30,7 @@ from sellerlake.llm.shared import documents, saved
 LONGEST, MIN_COUNT, LISTED = 5, 100, 2000
 UNKNOWN = "und"
 #: New entries after which a container bursts, and entries of all tries of a task before they spill.
-BURST, ENTRIES = 200_000, 800_000
+BURST, ENTRIES = 100_000, 350_000
 #: Bits of the bitmap of frequent phrases (16 MB).
 BITS = 1 << 27
 #: A-Z become lower case, and all signs that end a piece become line ends.

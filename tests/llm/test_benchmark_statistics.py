@@ -116,7 +116,7 @@ def plain_collocations(rows, least, listed):
     return rows
 
 
-@pytest.mark.parametrize(("entries", "burst", "bits"), [(800_000, 100_000, 1 << 27), (500, 3, 1 << 15)])
+@pytest.mark.parametrize(("entries", "burst", "bits"), [(350_000, 100_000, 1 << 27), (500, 3, 1 << 15)])
 def test_collocations_match_a_plain_count(docs, monkeypatch, entries, burst, bits):
     monkeypatch.setattr(collocation, "ENTRIES", entries)
     monkeypatch.setattr(collocation, "BITS", bits)
