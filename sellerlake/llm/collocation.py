@@ -177,7 +177,8 @@ def _count(texts: DataFrame, lengths: range, frequent: DataFrame | None = None)
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return count_batches(batches, lengths, bits and bits.value, burst, most)
 
-    return (texts.mapInArrow(count, "lang string, phrase string, n long")
+    # Runs are summed up already, so they are dealt first: aggregating before the shuffle would only hold memory beside the tries.
+    return (texts.mapInArrow(count, "lang string, phrase string, n long").repartition("lang", "phrase")
             .groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
 
 
