@@ -51,7 +51,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     rated = mixing.document_rates(docs, mixing.quality_domains(labels), mixing.TARGETS)
     high = F.col("p")[list(mixing.TARGETS).index("high")]
     surest, most = rated.agg(F.max_by("rate", F.when(high >= 0.5, high)), F.max("rate")).first()
-    left_out = rated.where(unit_hash("doc_id") >= F.col("rate") / (surest or most or 1.0)).select("doc_id").distinct()
+    left_out = rated.where((high < 0.5) & (unit_hash("doc_id") >= F.col("rate") / (surest or most or 1.0))).select("doc_id").distinct()
     return docs.join(left_out, "doc_id", "left_anti").select(docs.columns)
 
 
