@@ -3,8 +3,9 @@
 Every dimension of a block of vectors is a list sorted by value.  A query reads all lists from
 their favourable ends at once (the largest values where its weight is positive, the smallest
 where it is negative).  What has been read bounds each vector's score from below and above;
-vectors whose upper bound is under the k-th best lower bound are out, and reading stops when
-few are left or the lists end.  The scores of the remaining ones are then resolved exactly.
+vectors whose upper bound is under the k-th best lower bound are out.  A query reads on, half of
+what is unread at a time, until next to no outsider can qualify or the lists end.  The scores of
+the remaining vectors are then resolved exactly.
 
 Vectors are quantized to integers first, so scores are exact.  Blocks of vectors meet blocks
 of queries in separate tasks, and each query's best ``k`` of every block are merged.
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 K, SCALE = 5, 256
 #: Vectors and queries that meet in one task.
 ROWS, QUERIES = 8192, 1024
-#: Shares of the lists that are read before each look at the bounds.
-DEPTHS = (0.25, 0.5)
+#: A query stops reading once this many times ``k`` vectors are possible: resolving them costs less than reading on.
+FEW = 4
 LONG = np.iinfo(np.int64)
 
 
@@ -46,12 +47,15 @@ def best_in_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, q
     lists, found = np.sort(vectors, axis=0), []
     possible = query_ids[:, None] != ids[None, :]
     worst = -np.inf if vectors.dtype != object else -(1 << 2000)
-    for share in DEPTHS if len(ids) > 4 * k and vectors.shape[1] else ():
-        lower, upper = _score_bounds(vectors, lists, max(1, int(len(ids) * share)), queries)
-        kth = np.partition(np.where(possible, lower, worst), -k, axis=1)[:, -k]
-        possible &= upper >= kth[:, None]
-        if possible.sum() <= 4 * k * len(queries):
+    unread = len(ids) // 2 if vectors.shape[1] else 0
+    while unread:
+        reading = np.flatnonzero(possible.sum(axis=1) > FEW * k)
+        if not len(reading):
             break
+        lower, upper = _score_bounds(vectors, lists, len(ids) - unread, queries[reading])
+        kth = np.partition(np.where(possible[reading], lower, worst), -k, axis=1)[:, -k]
+        possible[reading] &= upper >= kth[:, None]
+        unread //= 2
     for query, weights, left in zip(query_ids, queries, possible):
         at = np.flatnonzero(left)
         scores = vectors[at] @ weights
