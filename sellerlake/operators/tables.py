@@ -2,11 +2,9 @@
 
 Two layouts cover every table:
 
-* :class:`PartitionedTable` - Parquet partitioned by a date-like column.  Every write goes to a
-  folder of its own, ``txn=<id>``, that no reader looks at yet.  One small file, put in place by a
-  single rename, then names the folder that holds each partition; readers take the newest such
-  list and never write.  A writer that stops earlier leaves the table as it was.  Only the
-  partitions that a batch touches are rewritten; replaced folders stay until they are pruned.
+* :class:`PartitionedTable` - plain Parquet partitioned by a date-like column.  A load stages the
+  merged rows of the partitions it touches, and Spark's partitioned writer then replaces exactly
+  those.  The next load finishes one that was stopped while replacing.
 * :class:`SnapshotTable` - small or wholly rebuilt tables (tariffs, campaign
   registry, published reports, derived summaries).  Each write is a new
   numbered version; readers take the newest committed one, so the previous
@@ -20,7 +18,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,33 +53,11 @@ class _FS:
     def exists(self, path: str) -> bool:
         return bool(self.fs.exists(self.p(path)))
 
-    def mkdirs(self, path: str) -> None:
-        self.fs.mkdirs(self.p(path))
+    def create_empty(self, path: str) -> None:
+        self.fs.create(self.p(path), False).close()
 
-    def rename(self, src: str, dst: str) -> None:
-        parent = dst.rsplit("/", 1)[0]
-        self.mkdirs(parent)
-        if self.exists(dst) or not self.fs.rename(self.p(src), self.p(dst)):
-            raise OSError(f"rename failed: {src} -> {dst}")
-
-    def write_text(self, path: str, text: str) -> None:
-        out = self.fs.create(self.p(path), False)
-        try:
-            out.write(bytearray(text.encode()))
-        finally:
-            out.close()
-
-    def read_text(self, path: str) -> str:
-        file = self.fs.open(self.p(path))
-        try:
-            return bytes(file.readAllBytes()).decode()
-        finally:
-            file.close()
-
-    def list_files(self, path: str) -> list[str]:
-        if not self.exists(path):
-            return []
-        return sorted(s.getPath().getName() for s in self.fs.listStatus(self.p(path)) if s.isFile())
+    def delete(self, path: str) -> None:
+        self.fs.delete(self.p(path), True)
 
     def list_dirs(self, path: str) -> list[str]:
         if not self.exists(path):
@@ -136,19 +112,17 @@ def conform_schema(df: DataFrame, schema: T.StructType,
 # ---------------------------------------------------------------------------
 # Partitioned tables
 
-def _spread(df: DataFrame, partition_by: str, keys: Sequence[str]) -> DataFrame:
-    """Cluster rows by partition value with Spark's ``rebalance`` hint before a write.
-
-    With adaptive execution the shuffle is then re-planned from measured sizes:
-    a heavy day is split over as many tasks (and files) as its size needs, and
-    light days are coalesced, so files stay near the advisory partition size
-    however skewed the days are.
-    """
-    return df.hint("rebalance", partition_by)
+#: How Spark names the partition of rows without a partition value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class PartitionedTable:
-    """A Parquet table partitioned by one column, with a declared schema and key."""
+    """A Parquet table partitioned by one column, with a declared schema and key.
+
+    One load at a time may write a table.  Where the partition column is not part of the key, a row that comes again may
+    belong to another partition.  Its old row then stays behind, marked ``moved``, because Spark's writer replaces
+    partitions but never empties them; :meth:`read` leaves marked rows out.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
                  keys: Sequence[str], partition_by: str):
@@ -157,83 +131,97 @@ class PartitionedTable:
         self.schema = schema
         self.keys = list(keys)
         self.partition_by = partition_by
+        self._rows_move = partition_by not in self.keys
+        self._stored_schema = T.StructType(schema.fields + [T.StructField("moved", T.BooleanType())] * self._rows_move)
+        self._partition = F.coalesce(F.col(partition_by).cast("string"), F.lit(NO_VALUE))
         self._fs = _FS(spark, self.path)
 
-    def _current(self) -> tuple[int, dict[str, str]]:
-        """The newest version number and the folder, below the table's, of each partition."""
-        versions = self._fs.list_files(f"{self.path}/_versions")
-        if not versions:
-            return 0, {}
-        folders = self._fs.read_text(f"{self.path}/_versions/{versions[-1]}").split()
-        return int(versions[-1]), {folder.split("/")[-1]: folder for folder in folders}
-
-    def _commit(self, version: int, folders: dict[str, str]) -> None:
-        """Publish the next version; fails if another writer has published it meanwhile."""
-        draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
-        self._fs.write_text(draft, "\n".join(sorted(folders.values())))
-        self._fs.rename(draft, f"{self.path}/_versions/{version + 1:010d}")
-
     def exists(self) -> bool:
-        return bool(self._current()[1])
+        return any(folder.startswith(self.partition_by + "=") for folder in self._fs.list_dirs(self.path))
 
     def read(self) -> DataFrame:
         """The table in declared column order (empty when nothing was written yet)."""
-        return self._read(self._current()[1].values())
+        rows = self._stored()
+        return (rows.where("moved is null") if self._rows_move else rows).select(self.schema.fieldNames())
 
-    def _read(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return (self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
-                .select(self.schema.fieldNames()))
+    def _stored(self) -> DataFrame:
+        if not self.exists():
+            return self.spark.createDataFrame([], self._stored_schema)
+        return self.spark.read.schema(self._stored_schema).parquet(self.path)
+
+    def _stage(self, rows: DataFrame, folder: str) -> DataFrame:
+        """Write rows partitioned like the table, and return them from there.
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write ``rows`` partitioned like the table to a folder of their own."""
-        txn = f"txn={uuid.uuid4().hex[:16]}"
-        _spread(rows, self.partition_by, self.keys).write.partitionBy(self.partition_by).parquet(f"{self.path}/{txn}")
-        return {part: f"{txn}/{part}" for part in self._fs.list_dirs(f"{self.path}/{txn}")
-                if part.startswith(self.partition_by + "=")}
+        With the ``rebalance`` hint, adaptive execution splits a heavy day over as many files as its size needs and
+        puts light days together."""
+        rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(folder)
+        return self.spark.read.schema(self._stored_schema).parquet(folder)
 
     def _matches(self, rows: DataFrame, keys: DataFrame):
         return reduce(lambda a, b: a & b, [rows[k].eqNullSafe(keys[f"_k_{k}"]) for k in self.keys])
 
-    def _holding(self, folders: dict[str, str], keys: DataFrame) -> set[str]:
-        """The partitions that hold any of ``keys``; a row may have moved from one to another."""
-        rows = self._read(folders.values()).select(*self.keys, F.col("_metadata.file_path").alias("_file"))
-        part = F.element_at(F.split("_file", "/"), -2)
-        return {r[0] for r in rows.join(keys, self._matches(rows, keys), "left_semi").select(part).distinct().collect()}
+    def _partitions(self, rows: DataFrame) -> set[str]:
+        return {r[0] for r in rows.select(self._partition).distinct().collect()}
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        """``rows`` and whatever else the partitions that they change hold."""
+        keys = rows.select(*[F.col(k).alias(f"_k_{k}") for k in self.keys], self._partition.alias("_to"))
+        stored, touched = self._stored(), self._partitions(rows)
+        if self._rows_move:
+            live = stored.where("moved is null")
+            touched |= self._partitions(live.join(keys, self._matches(live, keys), "left_semi"))
+        old = stored.where(self._partition.isin(sorted(touched)))
+        if not self._rows_move:
+            return old.join(keys, self._matches(old, keys), "left_anti").unionByName(rows)
+        kept = old.join(keys, self._matches(old, keys), "left").where(F.col("_to").isNull() | (F.col("_to") != self._partition))
+        return kept.withColumn("moved", F.when(F.col("_to").isNotNull(), True).otherwise(F.col("moved"))).select(rows.columns).unionByName(rows)
+
+    def _replace(self, staged: str) -> None:
+        """Replace the partitions that the staged rows hold."""
+        (self.spark.read.schema(self._stored_schema).parquet(staged).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(self.partition_by).parquet(self.path))
+
+    def _finish_stopped_load(self) -> None:
+        """A load that was stopped while replacing partitions may have left some out: replace them all again."""
+        for load in self._fs.list_dirs(f"{self.path}/_loads"):
+            folder = f"{self.path}/_loads/{load}"
+            if self._fs.exists(f"{folder}/merged/_SUCCESS") and not self._fs.exists(f"{folder}/_finished"):
+                self._replace(f"{folder}/merged")
+                self._fs.create_empty(f"{folder}/_finished")
+
+    def _load(self, batch: DataFrame, merge: bool, check_keys: bool) -> list[str]:
+        self._finish_stopped_load()
+        folder = f"{self.path}/_loads/{uuid.uuid4().hex}"
+        if self._rows_move:
+            batch = batch.withColumn("moved", F.lit(None).cast("boolean"))
+        merge = merge and self.exists()
+        rows = self._stage(batch.select(self._stored_schema.fieldNames()), f"{folder}/{'batch' if merge or check_keys else 'merged'}")
+        try:
+            if check_keys:
+                check_unique_keys(rows, self.keys)
+        except DuplicateKeyError:
+            self._fs.delete(folder)
+            raise
+        if merge or check_keys:
+            self._stage(self._merge(rows) if merge else rows, f"{folder}/merged")
+        written = [part for part in self._fs.list_dirs(f"{folder}/merged") if part.startswith(self.partition_by + "=")]
+        if written:
+            self._replace(f"{folder}/merged")
+        self._fs.delete(f"{folder}/merged/_SUCCESS")  # first, so that a half-deleted load is never taken up again
+        self._fs.delete(folder)
+        return written
 
     def upsert(self, batch: DataFrame, check_keys: bool = True) -> list[str]:
         """Insert new keys and replace every non-key column of existing keys, even with NULL.
 
-        The batch is computed once and written; its partition folders name the partitions to
-        rewrite.  A batch that repeats a key is rejected before the table changes.  Where the
-        partition column is not part of the key, the old row of a key is removed from whichever
-        partition holds it.  Returns the partitions written.
+        The batch is computed once.  A batch that repeats a key is rejected before the table changes.
+        Returns the partitions written.
         """
-        version, live = self._current()
-        staged = self._write(batch.select(self.schema.fieldNames()))
-        if not staged:
-            return []
-        rows = self._read(staged.values())
-        if check_keys:
-            check_unique_keys(rows, self.keys)
-        keys = rows.select([F.col(k).alias(f"_k_{k}") for k in self.keys])
-        touched = set(staged) & set(live)
-        if live and self.partition_by not in self.keys:
-            touched |= self._holding(live, keys)
-        if touched:
-            old = self._read(live[part] for part in sorted(touched))
-            staged = self._write(old.join(keys, self._matches(old, keys), "left_anti").unionByName(rows))
-        self._commit(version, {part: folder for part, folder in live.items() if part not in touched} | staged)
-        return sorted(staged)
+        return self._load(batch, merge=True, check_keys=check_keys)
 
     def replace_partitions(self, rows: DataFrame) -> list[str]:
         """Rewrite whole partitions with ``rows`` (keys outside ``rows`` in those partitions vanish)."""
-        version, live = self._current()
-        written = self._write(rows.select(self.schema.fieldNames()))
-        self._commit(version, live | written)
-        return sorted(written)
+        return self._load(rows, merge=False, check_keys=False)
 
 
 # ---------------------------------------------------------------------------

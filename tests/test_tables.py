@@ -41,12 +41,14 @@ def digest(folder):
 def test_upsert_inserts_replaces_and_keeps_untouched(spark, scratch):
     t = table(spark, scratch + "/t")
     t.upsert(frame(spark, [(1, "a", D1), (2, "b", D1), (3, "c", D2)]))
-    untouched = f"{scratch}/t/" + t._current()[1]["date=2025-01-02"]
+    untouched = f"{scratch}/t/date=2025-01-02"
     before = digest(untouched)
     t.upsert(frame(spark, [(1, None, D1), (4, "d", D1), (5, "e", D3)]))
     assert rows(t) == sorted([(1, None, D1), (2, "b", D1), (3, "c", D2), (4, "d", D1), (5, "e", D3)], key=repr)
     # the untouched partition is byte-identical
-    assert f"{scratch}/t/" + t._current()[1]["date=2025-01-02"] == untouched and digest(untouched) == before
+    assert digest(untouched) == before
+    # any Parquet reader sees the same table
+    assert sorted(((r.k, r.v, r.date) for r in spark.read.parquet(f"{scratch}/t").collect()), key=repr) == rows(t)
 
 
 def test_upsert_is_idempotent_and_handles_null_keys(spark, scratch):
@@ -74,34 +76,37 @@ def test_duplicate_keys_fail_without_writing(spark, scratch):
     assert rows(t) == [(1, "a", D1)]
 
 
-def test_reads_during_a_write_and_after_a_stopped_one(spark, scratch, monkeypatch):
+def test_rerun_after_a_stopped_load_leaves_the_same_table(spark, scratch, monkeypatch):
     t = table(spark, scratch + "/t")
     t.upsert(frame(spark, [(1, "a", D1), (2, "b", D2)]))
-    old, seen = rows(t), []
-    second = frame(spark, [(1, "z", D1), (3, "c", D2), (4, "d", D3)])
-    commit = t._commit
+    old, second = rows(t), frame(spark, [(1, "z", D1), (3, "c", D2), (4, "d", D3)])
+    want = sorted([(1, "z", D1), (2, "b", D2), (3, "c", D2), (4, "d", D3)], key=repr)
 
     def stopped(*_):
-        seen.append(rows(table(spark, scratch + "/t")))  # a reader between writing and publishing
         raise RuntimeError("stopped")
 
-    monkeypatch.setattr(t, "_commit", stopped)
-    with pytest.raises(RuntimeError):
-        t.upsert(second)
-    assert seen == [old] and rows(t) == old
-    monkeypatch.setattr(t, "_commit", commit)
+    for step in ("_merge", "_replace"):
+        with monkeypatch.context() as patch:
+            patch.setattr(t, step, stopped)
+            with pytest.raises(RuntimeError):
+                t.upsert(second)
+        assert rows(t) == old  # nothing has been replaced yet
+    # stopped halfway: one partition is gone and not written again
+    os.rename(f"{scratch}/t/date=2025-01-02", f"{scratch}/lost")
     t.upsert(second)
-    assert rows(t) == sorted([(1, "z", D1), (2, "b", D2), (3, "c", D2), (4, "d", D3)], key=repr)
+    assert rows(t) == want
+    t.upsert(second)
+    assert rows(t) == want
 
 
-def test_second_of_two_writers_fails_instead_of_losing_rows(spark, scratch):
-    t = table(spark, scratch + "/t")
-    t.upsert(frame(spark, [(1, "a", D1)]))
-    version, folders = t._current()
-    t.upsert(frame(spark, [(2, "b", D1)]))
-    with pytest.raises(OSError):
-        t._commit(version, folders)
-    assert rows(t) == [(1, "a", D1), (2, "b", D1)]
+def test_rows_that_move_to_another_partition_leave_the_old_one(spark, scratch):
+    t = PartitionedTable(spark, scratch + "/t", SCHEMA, ["k"], "date")
+    t.upsert(frame(spark, [(1, "a", D1), (2, "b", D2), (3, "c", None)]))
+    t.upsert(frame(spark, [(1, "a2", D2), (3, "c2", D3)]))  # nothing else was in their partitions
+    assert rows(t) == sorted([(1, "a2", D2), (2, "b", D2), (3, "c2", D3)], key=repr)
+    t.upsert(frame(spark, [(4, "d", D1), (2, "b2", D1)]))
+    t.upsert(frame(spark, [(1, "a3", D1), (3, None, None)]))  # and back
+    assert rows(t) == sorted([(1, "a3", D1), (2, "b2", D1), (3, None, None), (4, "d", D1)], key=repr)
 
 
 def test_snapshot_versions_keep_previous_readable(spark, scratch):
