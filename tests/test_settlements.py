@@ -180,3 +180,19 @@ def test_settlement_load_restates_trailing_weeks(spark, data_root, scratch):
     summary = st.SnapshotTable(spark, scratch + "/sum").read()
     assert {r.date_from for r in summary.collect()} <= weeks
     assert sum(r.lines for r in summary.collect()) == stored.where("penalty <> 0 or deduction <> 0").count()
+
+
+def test_recent_weeks_leave_other_reports_where_they_are_read(spark):
+    near, old = {"week": "2025-12-22"}, {"week": "2025-06-02"}
+    later = {"fetched": T0 + dt.timedelta(days=7)}
+    rows = [line(1, **near), line(1, **old, **later), line(2, **old), line(3, **near)]
+    other = [(*r[:5], 8, *r[6:]) for r in (line(1, **old), line(4, **old))]  # another report
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        recent = st.landed_since(lines(spark, rows + other), dt.date(2025, 12, 15))
+        assert sorted((r.realizationreport_id, r.rrd_id, r.date_from) for r in recent.collect()) == [
+            (7, 1, "2025-06-02"), (7, 1, "2025-12-22"), (7, 3, "2025-12-22")]
+        assert "SortMergeJoin" not in recent._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
