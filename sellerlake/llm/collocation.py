@@ -6,9 +6,10 @@ entries burst out of it into nodes of their own.  When the tries hold too many e
 spilled whole as runs sorted by phrase.  Spark brings equal phrases of all runs together and adds them up; partitions
 go by the whole phrase, so a common first word burdens none.
 
-Counting takes two passes.  The first counts words and pairs.  A phrase can't be frequent unless all its pairs are,
-so the second pass enters only phrases whose pairs may be.  It knows the frequent pairs from a bitmap of fixed
-size; where two share a bit, rare phrases are counted in vain, but no count changes.
+Counting takes two passes.  A phrase can't be frequent unless all its words and pairs are, so the first pass adds up
+hashes of words and pairs, as plain numbers, and the second enters only phrases whose words and pairs may be frequent
+into the tries.  It knows them from a bitmap of fixed size; where two share a hash or a bit, rare phrases are counted
+in vain, but no count changes.
 
 A null text has no words; a null language is ``und``.  Repeated rows count as often as they occur.
 """
@@ -18,7 +19,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -31,15 +32,38 @@ LONGEST, MIN_COUNT, LISTED = 5, 100, 2000
 UNKNOWN = "und"
 #: New entries after which a container bursts, and entries of all tries of a task before they spill.
 BURST, ENTRIES = 100_000, 350_000
-#: Bits of the bitmap of frequent phrases (16 MB).
-BITS = 1 << 27
-#: A-Z become lower case, and all signs that end a piece become line ends.
-FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9)
+#: Bits of the bitmap of frequent words and pairs (16 MB), and hashes that a task adds up at once (32 MB).
+BITS, HASHES = 1 << 27, 1 << 22
+#: Odd factors that spread the hashes of a pair's first and second word over 64 bits.
+FIRST, SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+#: A-Z become lower case, tabs blanks, and all signs that end a piece become line ends.
+FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 9)
 
 
-def pieces_of(text: bytes | None) -> Iterator[list[bytes]]:
-    """The words between blanks of every piece that has any."""
-    return filter(None, map(bytes.split, (text or b"").translate(FOLDED).split(b"\n")))
+def words_of(text: bytes | None) -> list[bytes]:
+    """The words between blanks, with a line end wherever a piece ends."""
+    return list(filter(None, (text or b"").translate(FOLDED).replace(b"\n", b" \n ").split(b" ")))
+
+
+class Hashes(dict):
+    """The hash of every word of a language, computed once; line ends have 0."""
+
+    def __init__(self, lang: str):
+        super().__init__({b"\n": 0})
+        self.seed = zlib.crc32(lang.encode())
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = found = zlib.crc32(word, self.seed) | 1 << 32
+        return found
+
+    def of(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of all words and of all pairs of neighbours; 0 where a piece ends."""
+        if len(self) > ENTRIES:
+            self.clear()
+            self[b"\n"] = 0
+        plain = np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+        single = plain * FIRST
+        return single, np.where((plain[:-1] != 0) & (plain[1:] != 0), single[:-1] + plain[1:] * SECOND, np.uint64(0))
 
 
 class PhraseTrie:
@@ -103,93 +127,96 @@ def sorted_run(counts: dict[bytes, int], lang: str) -> pa.RecordBatch:
                             "n": pa.array(map(counts.__getitem__, phrases), pa.int64())})
 
 
-class Frequent(dict):
-    """Tells whether a word or pair of words may be frequent; asks the bitmap once for each."""
-
-    def __init__(self, bits: np.ndarray, lang: str):
-        super().__init__()
-        self.bits, self.prefix = bits, lang.encode() + b"\t"
-
-    def __missing__(self, words: bytes | tuple[bytes, bytes]) -> bool:
-        phrase = words if isinstance(words, bytes) else b" ".join(words)
-        bit = zlib.crc32(self.prefix + phrase) % (8 * len(self.bits))
-        self[words] = found = bool(self.bits[bit >> 3] >> (bit & 7) & 1)
-        return found
-
-    def runs_of(self, piece: list[bytes]) -> Iterator[list[bytes]]:
-        """The stretches of three words or more whose neighbouring words may all form frequent pairs."""
-        first, frequent = 0, [*map(self.__getitem__, piece), False]
-        for at, word in enumerate(piece, 1):
-            if not (frequent[at - 1] and frequent[at] and self[word, piece[at]]):
-                if at - first > 2:
-                    yield piece[first:at]
-                first = at
-
-
-def count_batches(batches: Iterator[pa.RecordBatch], lengths: range, bits: np.ndarray | None = None,
+def texts_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes], np.ndarray, np.ndarray]]:
+    """Language, words, and hashes of words and pairs of every text."""
+    known: dict[str, Hashes] = {}
+    for batch in batches:
+        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary())):
+            if lang not in known:
+                known[lang] = Hashes(lang)
+            words = words_of(text.as_py())
+            yield lang, words, *known[lang].of(words)
+
+
+def count_hashes(batches: Iterator[pa.RecordBatch], most: int = HASHES) -> Iterator[pa.RecordBatch]:
+    """How often the hashes of words and pairs occur, added up for about ``most`` at once."""
+    def added_up() -> pa.RecordBatch:
+        hashes, times = np.unique(np.concatenate(found), return_counts=True)
+        return pa.record_batch({"hash": hashes[1:].view(np.int64), "n": times[1:]})
+
+    # Each sum begins with a 0, which stands for the ends of pieces and comes first when sorted.
+    found, size = [np.zeros(1, np.uint64)], 0
+    for _, _, single, pairs in texts_in(batches):
+        found += single, pairs
+        if (size := size + len(single) + len(pairs)) > most:
+            yield added_up()
+            found, size = [np.zeros(1, np.uint64)], 0
+    yield added_up()
+
+
+def count_batches(batches: Iterator[pa.RecordBatch], longest: int, bits: np.ndarray,
                   burst: int = BURST, most: int = ENTRIES) -> Iterator[pa.RecordBatch]:
-    """Sorted runs of the phrases in batches of texts, with at most about ``most`` trie entries at once."""
-    tries: dict[str, PhraseTrie] = {}
-    known: dict[str, Frequent] = {}
+    """Sorted runs of the phrases in batches of texts whose words and pairs may all be frequent, with at most about
+    ``most`` trie entries at once."""
+    # Words and pairs are few and come again and again; in tries of their own they stay while the many longer phrases spill.
+    tries: dict[tuple[str, bool], PhraseTrie] = {}
 
     def spill() -> Iterator[pa.RecordBatch]:
-        sizes = {lang: trie.entries() for lang, trie in tries.items()}
+        sizes = {key: trie.entries() for key, trie in tries.items()}
         while sum(sizes.values()) > most:
-            lang = max(sizes, key=sizes.__getitem__)
-            yield sorted_run(tries[lang].take_largest(sizes[lang] // 2 + 1), lang)
-            sizes[lang] = tries[lang].entries()
+            key = max(sizes, key=sizes.__getitem__)
+            yield sorted_run(tries[key].take_largest(sizes[key] // 2 + 1), key[0])
+            sizes[key] = tries[key].entries()
+
+    def frequent(hashes: np.ndarray) -> np.ndarray:
+        bit = (hashes >> np.uint64(32)) % np.uint64(8 * len(bits))
+        return (hashes != 0) & (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
     entered = 0
-    for batch in batches:
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
-            trie = tries.setdefault(lang, PhraseTrie(burst))
-            if bits is not None and (lang not in known or len(known[lang]) > most):
-                known[lang] = Frequent(bits, lang)
-            runs = list(pieces_of(text))
-            if bits is not None:
-                runs = [run for piece in runs for run in known[lang].runs_of(piece)]
-            words = sum(map(len, runs))
-            for length in lengths:
-                if length == 0:
-                    trie.shared[b""] += words
-                else:
-                    trie.add(chain.from_iterable(map(b" ".join, zip(*[run[at:] for at in range(length)])) for run in runs))
-            if (entered := entered + words) > most // 8:
-                entered = 0
-                yield from spill()
-    for lang, trie in tries.items():
+    for lang, words, single, pairs in texts_in(batches):
+        short, long = (tries.setdefault((lang, more), PhraseTrie(burst)) for more in (False, True))
+        short.shared[b""] += int(np.count_nonzero(single))
+        short.add(compress(words, frequent(single).tolist()))
+        starts = together = frequent(pairs)
+        for length in range(2, longest + 1):
+            if not starts.any():
+                break
+            (short if length == 2 else long).add(map(b" ".join, compress(zip(*[words[at:] for at in range(length)]), starts.tolist())))
+            starts = starts[:-1] & together[length - 1:]
+        if (entered := entered + len(words)) > most // 8:
+            entered = 0
+            yield from spill()
+    for (lang, _), trie in tries.items():
         yield sorted_run(trie.counts(), lang)
 
 
-def _count(texts: DataFrame, lengths: range, frequent: DataFrame | None = None) -> DataFrame:
-    """lang, phrase, n: how often the phrases of ``lengths`` words occur; the phrase of no words has the number of all
-    words.  ``frequent`` has those phrases of one and two words that longer ones may consist of."""
-    bits, burst, most = None, BURST, ENTRIES
-    if frequent is not None:
-        bit = F.crc32(F.concat("lang", F.lit("\t"), "phrase")) % BITS
-        maps = (frequent.groupBy(F.bitmap_bucket_number(bit + 1).alias("bucket"))
-                .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit + 1)).alias("bits")))
-        whole = np.zeros((BITS >> 15, 4096), np.uint8)  # Spark's bitmaps hold 2 ** 15 bits each, numbered from 1
-        for r in maps.collect():
-            whole[r.bucket - 1] = np.frombuffer(r.bits, np.uint8)
-        bits = texts.sparkSession.sparkContext.broadcast(whole.reshape(-1))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return count_batches(batches, lengths, bits and bits.value, burst, most)
-
-    # Runs are summed up already, so they are dealt first: aggregating before the shuffle would only hold memory beside the tries.
-    return (texts.mapInArrow(count, "lang string, phrase string, n long").repartition("lang", "phrase")
-            .groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
+def _frequent_bits(texts: DataFrame, min_count: int) -> np.ndarray:
+    """The bitmap of words and pairs that may occur ``min_count`` times or more."""
+    frequent = (texts.mapInArrow(count_hashes, "hash long, n long").repartition("hash")
+                .groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
+    bit = F.shiftrightunsigned("hash", 32) % BITS
+    maps = (frequent.groupBy(F.bitmap_bucket_number(bit + 1).alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit + 1)).alias("bits")))
+    whole = np.zeros((BITS >> 15, 4096), np.uint8)  # Spark's bitmaps hold 2 ** 15 bits each, numbered from 1
+    for r in maps.collect():
+        whole[r.bucket - 1] = np.frombuffer(r.bits, np.uint8)
+    return whole.reshape(-1)
 
 
 def frequent_phrases(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_COUNT) -> DataFrame:
     """lang, phrase, words, n of all phrases of up to ``longest`` words that occur ``min_count`` times or more in a
     language; the phrase of no words has the number of all words."""
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
-    short = saved(_count(texts, range(0, 3)).where((F.col("n") >= min_count) | (F.col("phrase") == "")))
-    long = _count(texts, range(3, longest + 1), short.where("phrase <> ''")).where(F.col("n") >= min_count)
+    bits, burst, most = texts.sparkSession.sparkContext.broadcast(_frequent_bits(texts, min_count)), BURST, ENTRIES
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return count_batches(batches, longest, bits.value, burst, most)
+
+    # Runs are summed up already, so they are dealt first: aggregating before the shuffle would only hold memory beside the tries.
+    counted = (texts.mapInArrow(count, "lang string, phrase string, n long").repartition("lang", "phrase")
+               .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) | (F.col("phrase") == "")))
     words = F.when(F.col("phrase") == "", F.lit(0)).otherwise(F.size(F.split("phrase", " ")))
-    return saved(short.unionByName(long).select("lang", "phrase", words.alias("words"), "n"))
+    return saved(counted.select("lang", "phrase", words.alias("words"), "n"))
 
 
 def _joined(words: Column, start: Column | int, length: Column) -> Column:

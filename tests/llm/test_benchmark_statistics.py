@@ -12,6 +12,7 @@ import re
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from sellerlake.llm import collocation, contamination, importance
@@ -137,3 +138,12 @@ def test_tries_keep_counts_through_bursts_and_spills():
     assert 0 < trie.entries() <= before - before // 2
     got.update(trie.take_largest(trie.entries()))
     assert got == Counter(phrases) and trie.entries() == 0
+
+
+def test_tries_take_no_phrase_with_a_rare_pair(spark):
+    texts = [f"new york w{i}. york w{i} new" for i in range(30)]
+    docs = spark.createDataFrame([("en", text) for text in texts], "lang string, text string")
+    bits = collocation._frequent_bits(docs, 30)
+    batch = pa.record_batch({"lang": ["en"] * 30, "text": texts})
+    found = {r["phrase"]: r["n"] for run in collocation.count_batches(iter([batch]), 5, bits) for r in run.to_pylist()}
+    assert found == {"": 180, "new": 60, "york": 60, "new york": 30}
