@@ -6,10 +6,11 @@ entries burst out of it into nodes of their own.  When the tries hold too many e
 spilled whole as runs sorted by phrase.  Spark brings equal phrases of all runs together and adds them up; partitions
 go by the whole phrase, so a common first word burdens none.
 
-Counting takes two passes.  A phrase can't be frequent unless all its words and pairs are, so the first pass adds up
-hashes of words and pairs, as plain numbers, and the second enters only phrases whose words and pairs may be frequent
-into the tries.  It knows them from a bitmap of fixed size; where two share a hash or a bit, rare phrases are counted
-in vain, but no count changes.
+Counting takes two passes.  A phrase can't be frequent unless all shorter phrases in it are, so the first pass adds up
+hashes of words, pairs and triples, as plain numbers, and the second enters only phrases whose words, pairs and triples
+may be frequent into the tries.  Pairs alone would not do: the more texts there are, the more pairs are frequent, and
+nearly all phrases made of them are rare.  The second pass knows the frequent ones from a bitmap of fixed size; where two
+share a hash or a bit, rare phrases are counted in vain, but no count changes.
 
 A null text has no words; a null language is ``und``.  Repeated rows count as often as they occur.
 """
@@ -32,10 +33,10 @@ LONGEST, MIN_COUNT, LISTED = 5, 100, 2000
 UNKNOWN = "und"
 #: New entries after which a container bursts, and entries of all tries of a task before they spill.
 BURST, ENTRIES = 100_000, 350_000
-#: Bits of the bitmap of frequent words and pairs (16 MB), and hashes that a task adds up at once (32 MB).
+#: Bits of the bitmap of frequent words, pairs and triples (16 MB), and hashes that a task adds up at once (32 MB).
 BITS, HASHES = 1 << 27, 1 << 22
-#: Odd factors that spread the hashes of a pair's first and second word over 64 bits.
-FIRST, SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+#: Odd factors that spread the hashes of a triple's first, second and third word over 64 bits.
+FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 #: A-Z become lower case, tabs blanks, and all signs that end a piece become line ends.
 FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 9)
 
@@ -56,14 +57,17 @@ class Hashes(dict):
         self[word] = found = zlib.crc32(word, self.seed) | 1 << 32
         return found
 
-    def of(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all words and of all pairs of neighbours; 0 where a piece ends."""
+    def of(self, words: list[bytes]) -> list[np.ndarray]:
+        """Hashes of all words, of all pairs and of all triples of neighbours; 0 where a piece ends."""
         if len(self) > ENTRIES:
             self.clear()
             self[b"\n"] = 0
         plain = np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
-        single = plain * FIRST
-        return single, np.where((plain[:-1] != 0) & (plain[1:] != 0), single[:-1] + plain[1:] * SECOND, np.uint64(0))
+        runs = [plain * FACTORS[0]]
+        for length, factor in enumerate(FACTORS[1:], 1):
+            before, last = runs[-1][:-1], plain[length:]
+            runs.append(np.where((before != 0) & (last != 0), before + last * factor, np.uint64(0)))
+        return runs
 
 
 class PhraseTrie:
@@ -127,28 +131,28 @@ def sorted_run(counts: dict[bytes, int], lang: str) -> pa.RecordBatch:
                             "n": pa.array(map(counts.__getitem__, phrases), pa.int64())})
 
 
-def texts_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes], np.ndarray, np.ndarray]]:
-    """Language, words, and hashes of words and pairs of every text."""
+def texts_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes], list[np.ndarray]]]:
+    """Language, words, and hashes of words, pairs and triples of every text."""
     known: dict[str, Hashes] = {}
     for batch in batches:
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary())):
             if lang not in known:
                 known[lang] = Hashes(lang)
             words = words_of(text.as_py())
-            yield lang, words, *known[lang].of(words)
+            yield lang, words, known[lang].of(words)
 
 
 def count_hashes(batches: Iterator[pa.RecordBatch], most: int = HASHES) -> Iterator[pa.RecordBatch]:
-    """How often the hashes of words and pairs occur, added up for about ``most`` at once."""
+    """How often the hashes of words, pairs and triples occur, added up for about ``most`` at once."""
     def added_up() -> pa.RecordBatch:
         hashes, times = np.unique(np.concatenate(found), return_counts=True)
         return pa.record_batch({"hash": hashes[1:].view(np.int64), "n": times[1:]})
 
     # Each sum begins with a 0, which stands for the ends of pieces and comes first when sorted.
     found, size = [np.zeros(1, np.uint64)], 0
-    for _, _, single, pairs in texts_in(batches):
-        found += single, pairs
-        if (size := size + len(single) + len(pairs)) > most:
+    for _, _, runs in texts_in(batches):
+        found += runs
+        if (size := size + sum(map(len, runs))) > most:
             yield added_up()
             found, size = [np.zeros(1, np.uint64)], 0
     yield added_up()
@@ -156,8 +160,8 @@ def count_hashes(batches: Iterator[pa.RecordBatch], most: int = HASHES) -> Itera
 
 def count_batches(batches: Iterator[pa.RecordBatch], longest: int, bits: np.ndarray,
                   burst: int = BURST, most: int = ENTRIES) -> Iterator[pa.RecordBatch]:
-    """Sorted runs of the phrases in batches of texts whose words and pairs may all be frequent, with at most about
-    ``most`` trie entries at once."""
+    """Sorted runs of the phrases in batches of texts whose words, pairs and triples may all be frequent, with at most
+    about ``most`` trie entries at once."""
     # Words and pairs are few and come again and again; in tries of their own they stay while the many longer phrases spill.
     tries: dict[tuple[str, bool], PhraseTrie] = {}
 
@@ -173,16 +177,18 @@ def count_batches(batches: Iterator[pa.RecordBatch], longest: int, bits: np.ndar
         return (hashes != 0) & (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
     entered = 0
-    for lang, words, single, pairs in texts_in(batches):
+    for lang, words, runs in texts_in(batches):
         short, long = (tries.setdefault((lang, more), PhraseTrie(burst)) for more in (False, True))
-        short.shared[b""] += int(np.count_nonzero(single))
-        short.add(compress(words, frequent(single).tolist()))
-        starts = together = frequent(pairs)
+        short.shared[b""] += int(np.count_nonzero(runs[0]))
+        short.add(compress(words, frequent(runs[0]).tolist()))
         for length in range(2, longest + 1):
+            if length <= len(runs):
+                starts = known = frequent(runs[length - 1])
+            else:
+                starts = starts[:-1] & known[length - len(runs):]
             if not starts.any():
                 break
-            (short if length == 2 else long).add(map(b" ".join, compress(zip(*[words[at:] for at in range(length)]), starts.tolist())))
-            starts = starts[:-1] & together[length - 1:]
+            (short if length == 2 else long).add([b" ".join(words[at:at + length]) for at in np.flatnonzero(starts).tolist()])
         if (entered := entered + len(words)) > most // 8:
             entered = 0
             yield from spill()
@@ -191,7 +197,7 @@ def count_batches(batches: Iterator[pa.RecordBatch], longest: int, bits: np.ndar
 
 
 def _frequent_bits(texts: DataFrame, min_count: int) -> np.ndarray:
-    """The bitmap of words and pairs that may occur ``min_count`` times or more."""
+    """The bitmap of words, pairs and triples that may occur ``min_count`` times or more."""
     frequent = (texts.mapInArrow(count_hashes, "hash long, n long").repartition("hash")
                 .groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
     bit = F.shiftrightunsigned("hash", 32) % BITS

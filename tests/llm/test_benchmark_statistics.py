@@ -147,3 +147,14 @@ def test_tries_take_no_phrase_with_a_rare_pair(spark):
     batch = pa.record_batch({"lang": ["en"] * 30, "text": texts})
     found = {r["phrase"]: r["n"] for run in collocation.count_batches(iter([batch]), 5, bits) for r in run.to_pylist()}
     assert found == {"": 180, "new": 60, "york": 60, "new york": 30}
+
+
+def test_tries_take_no_phrase_with_a_rare_triple(spark):
+    # Made up for the test: "a b c" and "b c d" have frequent pairs but are rare; "d e f g" is frequent throughout.
+    texts = [f"a b. b c. c d. {'a b c' if i == 0 else 'x'}. {'b c d a' if i == 1 else 'x'}. d e f g" for i in range(30)]
+    docs = spark.createDataFrame([("en", text) for text in texts], "lang string, text string")
+    bits = collocation._frequent_bits(docs, 30)
+    batch = pa.record_batch({"lang": ["en"] * 30, "text": texts})
+    found = {r["phrase"]: r["n"] for run in collocation.count_batches(iter([batch]), 5, bits) for r in run.to_pylist()}
+    assert {phrase: n for phrase, n in found.items() if phrase.count(" ") > 1} == {"d e f": 30, "e f g": 30, "d e f g": 30}
+    assert found["b c"] == 32 and found["a b"] == 31
