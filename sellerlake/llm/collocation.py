@@ -209,17 +209,26 @@ def _frequent_bits(texts: DataFrame, min_count: int) -> np.ndarray:
     return whole.reshape(-1)
 
 
-def frequent_phrases(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_COUNT) -> DataFrame:
-    """lang, phrase, words, n of all phrases of up to ``longest`` words that occur ``min_count`` times or more in a
-    language; the phrase of no words has the number of all words."""
+def phrase_runs(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_COUNT) -> DataFrame:
+    """lang, phrase, n of all phrases that may occur ``min_count`` times or more, summed up within every task.
+
+    Nearly every task meets nearly every frequent phrase, and more texts make more phrases frequent.  With a task for every
+    split the runs would grow with the square of the texts, so each core takes its share of the splits in one task."""
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
-    bits, burst, most = texts.sparkSession.sparkContext.broadcast(_frequent_bits(texts, min_count)), BURST, ENTRIES
+    context = texts.sparkSession.sparkContext
+    bits, burst, most = context.broadcast(_frequent_bits(texts, min_count)), BURST, ENTRIES
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return count_batches(batches, longest, bits.value, burst, most)
 
+    return texts.coalesce(context.defaultParallelism).mapInArrow(count, "lang string, phrase string, n long")
+
+
+def frequent_phrases(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_COUNT) -> DataFrame:
+    """lang, phrase, words, n of all phrases of up to ``longest`` words that occur ``min_count`` times or more in a
+    language; the phrase of no words has the number of all words."""
     # Runs are summed up already, so they are dealt first: aggregating before the shuffle would only hold memory beside the tries.
-    counted = (texts.mapInArrow(count, "lang string, phrase string, n long").repartition("lang", "phrase")
+    counted = (phrase_runs(docs, longest, min_count).repartition("lang", "phrase")
                .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) | (F.col("phrase") == "")))
     words = F.when(F.col("phrase") == "", F.lit(0)).otherwise(F.size(F.split("phrase", " ")))
     return saved(counted.select("lang", "phrase", words.alias("words"), "n"))

@@ -158,3 +158,13 @@ def test_tries_take_no_phrase_with_a_rare_triple(spark):
     found = {r["phrase"]: r["n"] for run in collocation.count_batches(iter([batch]), 5, bits) for r in run.to_pylist()}
     assert {phrase: n for phrase, n in found.items() if phrase.count(" ") > 1} == {"d e f": 30, "e f g": 30, "d e f g": 30}
     assert found["b c"] == 32 and found["a b"] == 31
+
+
+def test_runs_do_not_grow_with_the_number_of_splits(spark):
+    docs = spark.createDataFrame([("en", "new york in spring")] * 320, "lang string, text string").repartition(32)
+    runs = collocation.phrase_runs(docs, min_count=100).collect()
+    times = Counter()
+    for r in runs:
+        times[r.phrase] += r.n
+    assert len(times) == 11 and times.pop("") == 1280 and set(times.values()) == {320}
+    assert max(Counter(r.phrase for r in runs).values()) <= spark.sparkContext.defaultParallelism
